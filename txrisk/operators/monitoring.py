@@ -85,9 +85,15 @@ def reject_alert(validated: DataFrame, interval: str = "12 hours", threshold: in
     return rejects_per_interval(validated, interval).where(F.col("n_rejects") > threshold)
 
 
-def scored_log(validated: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every request with a defined status, with the prediction of scored ones (no join needed)."""
-    others = validated.where(F.col("status").isNotNull() & ~_is_predict()).select(
+def scored_log(validated: DataFrame, model: PipelineModel, keep_undefined: bool = False) -> DataFrame:
+    """Every request with a defined status (or every request), with the prediction of scored ones.
+
+    Built as a union of the scored and the other requests, so no join is needed.
+    """
+    others = validated.where(~_is_predict())
+    if not keep_undefined:
+        others = others.where(F.col("status").isNotNull())
+    others = others.select(
         "request_id", "ts", "status", F.lit(None).cast("double").alias("prediction")
     )
     return score_requests(validated, model).unionByName(others)

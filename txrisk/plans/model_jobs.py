@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, models, selection
 from txrisk.plans.features import stored_features
-from txrisk.plans.selection_jobs import validation_rows
+from txrisk.plans.selection_jobs import VALIDATION_PERIOD, validation_rows
 from txrisk.session import new_location
 
 TRAIN_PERIOD = ("2019-09-21", "2019-10-13")
@@ -117,11 +117,13 @@ def training_job(
     store: models.ModelStore | None = None,
     metrics_log: str | None = None,
     experiment: str = "train",
+    features: DataFrame | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Fit on the train period, evaluate both periods, save as 'latest', log the metrics."""
     store = store or models.ModelStore(new_location(spark, "models"))
     metrics_log = metrics_log or new_location(spark, "run-metrics")
-    features = stored_features(spark, tables_dir)
+    features = features if features is not None else stored_features(spark, tables_dir)
     train = selection.time_range(features, *TRAIN_PERIOD)
     model = models.train_logistic(train)
     store.save(model, "latest")
@@ -130,16 +132,25 @@ def training_job(
     values.update(_period_metrics(models.score_batch(selection.time_range(features, *TEST_PERIOD), model), "test"))
     ordered = {k: values[k] for k in ("ROC-train", "ROC-test", "Acc-train", "Acc-test")}
     table = evaluation.metrics_table(spark, ordered)
-    evaluation.log_metrics(table, metrics_log, experiment, uuid.uuid4().hex)
+    evaluation.log_metrics(table, metrics_log, experiment, run or uuid.uuid4().hex)
     return table
 
 
-def validation_metrics(spark: SparkSession, tables_dir: str, store: models.ModelStore) -> DataFrame:
+def validation_metrics(
+    spark: SparkSession, tables_dir: str, store: models.ModelStore, features: DataFrame | None = None
+) -> DataFrame:
     """ROC-latest, Acc-latest, ROC-staging, Acc-staging as (metric, value) rows.
 
     The comparison has one row per model, so it is small enough to pivot on the Spark driver.
     """
-    by_model = {r["model"]: r for r in compare_models(spark, tables_dir, store).collect()}
+    if features is None:
+        comparison = compare_models(spark, tables_dir, store)
+    else:
+        rows = selection.time_range(features, *VALIDATION_PERIOD)
+        comparison = evaluation.compare_models(
+            {name: models.score_batch(rows, store.load(name)) for name in ("latest", "staging")}
+        )
+    by_model = {r["model"]: r for r in comparison.collect()}
     values = {}
     for name in ("latest", "staging"):
         row = by_model.get(name)
@@ -154,12 +165,14 @@ def validation_job(
     store: models.ModelStore | None = None,
     metrics_log: str | None = None,
     experiment: str = "validate",
+    features: DataFrame | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Compare 'latest' with 'staging' on the validation period and log the four metrics."""
     store = store or deployed_models(spark)
     metrics_log = metrics_log or new_location(spark, "run-metrics")
-    metrics = validation_metrics(spark, tables_dir, store)
-    evaluation.log_metrics(metrics, metrics_log, experiment, uuid.uuid4().hex)
+    metrics = validation_metrics(spark, tables_dir, store, features)
+    evaluation.log_metrics(metrics, metrics_log, experiment, run or uuid.uuid4().hex)
     return metrics
 
 

@@ -33,15 +33,21 @@ def start_request_scoring(
     return _trigger(w.outputMode("append"), available_now, processing_time).start()
 
 
-def _windowed_counts(
-    log: DataFrame, value: F.Column, name: str, interval: str, lateness: str
-) -> DataFrame:
-    # The watermark sits before the status filter, so every entry advances event time.
+def _windowed_counts(log: DataFrame, value: F.Column, name: str, interval: str, lateness: str) -> DataFrame:
+    """Counts per event-time window of rows matching ``value``, for windows holding at least
+    one request with a defined status.
+
+    Every entry, with or without a status, reaches the watermark: the window filter is
+    applied after the aggregate, where it cannot be pushed beneath the watermark.
+    """
     marked = log.withWatermark("ts", lateness)
-    counted = marked.where(F.col("status").isNotNull()).groupBy(F.window("ts", interval).alias("w")).agg(
-        F.count_if(value).cast("long").alias(name)
+    counted = marked.groupBy(F.window("ts", interval).alias("w")).agg(
+        F.count_if(F.col("status").isNotNull()).alias("_defined"),
+        F.count_if(F.coalesce(value, F.lit(False)) & F.col("status").isNotNull()).cast("long").alias(name),
+    )
+    return counted.where(F.col("_defined") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name
     )
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name)
 
 
 def start_reject_alert(
@@ -61,7 +67,7 @@ def start_fraud_counter(
     lateness: str = "2 hours", available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Predicted frauds per closed interval, each valid request scored once, appended to ``path``."""
-    scored = monitoring.scored_log(monitoring.validate_requests(log), model)
+    scored = monitoring.scored_log(monitoring.validate_requests(log), model, keep_undefined=True)
     counts = _windowed_counts(scored, F.col("prediction") == 1.0, "n_fraud", interval, lateness)
     w = counts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return _trigger(w.outputMode("append"), available_now, processing_time).start()
