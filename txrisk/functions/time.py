@@ -35,9 +35,14 @@ def repair_hour_24(c, roll_date: bool = False) -> Column:
 
 
 def parse_timestamp(c) -> Column:
-    """Text of exactly ``yyyy-MM-dd HH:mm:ss`` to a UTC timestamp; null otherwise."""
+    """Text of exactly ``yyyy-MM-dd HH:mm:ss`` to a timestamp in the session zone; null otherwise.
+
+    The shape check admits only that exact form, after which Spark's own string cast
+    (which rejects impossible dates such as February 30) is both strict and the fastest
+    parser available.
+    """
     c = _col(c)
-    return F.when(c.rlike(DATETIME_SHAPE), F.try_to_timestamp(c, F.lit(DATETIME_FORMAT)))
+    return F.when(c.rlike(DATETIME_SHAPE), c.try_cast("timestamp"))
 
 
 def parse_message_time(c) -> Column:

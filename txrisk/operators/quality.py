@@ -1,7 +1,7 @@
 """Profiling and cleaning of raw payment rows.
 
 Each profile is a single aggregate, so one pass over the data answers it; the
-feature job gathers the same numbers with ``DataFrame.observe`` while it writes.
+feature job gathers the null profile and the cleaning counts in one such pass.
 """
 
 from __future__ import annotations
@@ -42,8 +42,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def missing_profile(df: DataFrame, columns=None) -> DataFrame:
     """One row: the null-or-NaN count of every column, under the column's own name."""
-    columns = columns or [c for c in RAW_COLUMNS if c in df.columns]
-    return df.agg(*[F.count_if(_missing(df, c)).cast("long").alias(c) for c in columns])
+    return df.agg(*profile_aggs(df, columns))
 
 
 def with_parsed_time(df: DataFrame, roll_date: bool = False) -> DataFrame:
@@ -52,16 +51,25 @@ def with_parsed_time(df: DataFrame, roll_date: bool = False) -> DataFrame:
     return df.withColumn("tx_datetime", repaired).withColumn("ts", tf.parse_timestamp("tx_datetime"))
 
 
-def cleaning_audit(df: DataFrame) -> DataFrame:
-    """Rows in, kept and dropped by :func:`drop_incomplete`, and kept rows whose time is unreadable."""
+def audit_aggs(df: DataFrame) -> list[Column]:
     complete = complete_condition(df)
     bad_time = complete & tf.parse_timestamp(tf.repair_hour_24("tx_datetime")).isNull()
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(complete).cast("long").alias("rows_kept"),
         F.count_if(~complete).cast("long").alias("rows_dropped"),
         F.count_if(bad_time).cast("long").alias("rows_bad_time"),
-    )
+    ]
+
+
+def profile_aggs(df: DataFrame, columns=None) -> list[Column]:
+    columns = columns or [c for c in RAW_COLUMNS if c in df.columns]
+    return [F.count_if(_missing(df, c)).cast("long").alias(c) for c in columns]
+
+
+def cleaning_audit(df: DataFrame) -> DataFrame:
+    """Rows in, kept and dropped by :func:`drop_incomplete`, and kept rows whose time is unreadable."""
+    return df.agg(*audit_aggs(df))
 
 
 def label_counts(df: DataFrame) -> DataFrame:

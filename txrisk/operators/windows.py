@@ -191,8 +191,13 @@ def with_rolling_features(
     days=WINDOW_DAYS,
     delay: int = LABEL_DELAY_DAYS,
     bucket_seconds: int = TERMINAL_BUCKET_SECONDS,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds the customer and terminal features to cleaned rows that carry ``ts``."""
+    """Adds the customer and terminal features to cleaned rows that carry ``ts``.
+
+    The features are computed from ``clean``; they are joined onto ``rows`` (default
+    ``clean``), which must hold the same rows, for example with extra columns added.
+    """
     customer = customer_spending_windows(clean, key=customer_key, days=days).withColumnRenamed("sec", "_sec")
     terminal = terminal_delayed_risk(
         terminal_hour_counts(clean, key=terminal_key, bucket_seconds=bucket_seconds),
@@ -201,7 +206,7 @@ def with_rolling_features(
         days=days,
         bucket_seconds=bucket_seconds,
     ).withColumnRenamed("bucket", "_bucket")
-    keyed = clean.withColumns(
+    keyed = (clean if rows is None else rows).withColumns(
         {"_sec": tf.epoch_seconds("ts"), "_bucket": tf.time_bucket("ts", bucket_seconds)}
     )
     joined = keyed.join(customer, [customer_key, "_sec"]).join(terminal, [terminal_key, "_bucket"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions import time as tf
 from txrisk.operators import quality, windows
-from txrisk.plans.features import feature_rows, refresh_from, run_feature_job, stored_features
+from txrisk.plans.features import feature_rows, refresh_from, register_stored, run_feature_job, stored_features
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store
 from txrisk.sources.tables import read_table
@@ -62,6 +62,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table by day (replacing it) and return it as stored."""
     location = new_location(spark, "feature-build")
     build = run_feature_job(_raw(spark, tables_dir), f"{location}/table", rejects_path=f"{location}/rejects")
+    register_stored(spark, tables_dir, build.path)
     return feature_store.scan_features(spark, build.path)
 
 

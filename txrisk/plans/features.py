@@ -23,14 +23,14 @@ def feature_rows(raw: DataFrame, roll_date: bool = False) -> DataFrame:
     aside; the rest come out once each, repeats included, in the 27 feature columns.
     """
     clean, _ = quality.clean_transactions(raw, roll_date=roll_date)
-    clean = clean.withColumns(
+    rows = clean.withColumns(
         {
             **tf.calendar_columns("ts"),
             "is_weekend": tf.weekend_flag("ts"),
             "is_night": tf.night_flag("ts"),
         }
     )
-    return windows.with_rolling_features(clean).select(*FEATURE_TABLE_COLUMNS)
+    return windows.with_rolling_features(clean, rows=rows).select(*FEATURE_TABLE_COLUMNS)
 
 
 @dataclass
@@ -44,19 +44,20 @@ class FeatureBuild:
 
 
 def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None) -> FeatureBuild:
-    """Profile the raw rows, write the feature table by day replacing it, set aside bad times.
+    """Profile the raw rows, write the feature table by day replacing it, and set aside
+    rows whose time does not parse.
 
-    The profile and the cleaning counts come from one aggregate over the raw rows.
+    The null profile and the cleaning counts come from one aggregate over the raw rows
+    (partial sums per task, one row to the Spark driver).
     """
     spark = raw.sparkSession
     use_utc(spark)
-    profile_row = quality.missing_profile(raw).crossJoin(quality.cleaning_audit(raw)).first()
-    stats = profile_row.asDict()
-    audit = {k: stats.pop(k) for k in ("rows_in", "rows_kept", "rows_dropped", "rows_bad_time")}
+    stats = raw.agg(*quality.profile_aggs(raw), *quality.audit_aggs(raw)).first().asDict()
     if rejects_path:
         _, rejected = quality.clean_transactions(raw)
         rejected.write.mode("overwrite").parquet(rejects_path)
     feature_store.write_partitioned(feature_rows(raw), path)
+    audit = {k: stats.pop(k) for k in ("rows_in", "rows_kept", "rows_dropped", "rows_bad_time")}
     return FeatureBuild(path=path, rejects_path=rejects_path, profile=stats, audit=audit)
 
 
@@ -82,6 +83,11 @@ def refresh_from(raw: DataFrame, path: str, start, days=WINDOW_DAYS, delay: int
 _BUILT: dict[tuple[str, str], str] = {}
 
 
+def register_stored(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Make ``path`` the stored feature table of ``tables_dir`` for this session."""
+    _BUILT[(spark.sparkContext.applicationId, tables_dir)] = path
+
+
 def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of ``tables_dir``, built once per session and read from storage.
 

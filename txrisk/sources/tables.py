@@ -9,5 +9,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table written as one row group is read by a single task, which then does
+    all of the parsing alone. Such a scan is hash-partitioned over every core; a large
+    table already has more splits than cores and passes through untouched. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[df[c] for c in df.columns[:2]])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
