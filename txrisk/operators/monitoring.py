@@ -40,17 +40,25 @@ def validate_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def _score_valid(validated: DataFrame, model: PipelineModel, scoreable: Column) -> DataFrame:
+    """Score every row in one pass: rows that are not ``scoreable`` go through the model with
+    zeroed inputs and get their prediction nulled, so no row is read twice and the model
+    never sees a missing value."""
+    inputs = {
+        n: F.when(scoreable, F.col(f"f_{n}")).otherwise(F.lit(0).cast(validated.schema[f"f_{n}"].dataType))
+        for n in MESSAGE_FIELDS
+        if n != "ts"
+    }
+    prepared = validated.withColumns(inputs).withColumn("_scoreable", scoreable)
+    scored = score_batch(prepared, model)
+    return scored.withColumn("prediction", F.when(F.col("_scoreable"), F.col("prediction")))
+
+
 def score_requests(validated: DataFrame, model: PipelineModel) -> DataFrame:
     """POST ``/predict/`` requests with a prediction for the valid ones (null for 422)."""
     predict = validated.where(_is_predict())
-    valid = predict.where(F.col("status") == 200).select(
-        "request_id", "ts", "status", *[F.col(f"f_{n}").alias(n) for n in MESSAGE_FIELDS if n != "ts"]
-    )
-    scored = score_batch(valid, model).select("request_id", "ts", "status", "prediction")
-    rejected = predict.where(F.col("status") != 200).select(
-        "request_id", "ts", "status", F.lit(None).cast("double").alias("prediction")
-    )
-    return scored.unionByName(rejected)
+    scored = _score_valid(predict, model, F.col("status") == 200)
+    return scored.select("request_id", "ts", "status", "prediction")
 
 
 def _windowed(df: DataFrame, interval: str, *aggs: Column) -> DataFrame:
@@ -86,14 +94,7 @@ def reject_alert(validated: DataFrame, interval: str = "12 hours", threshold: in
 
 
 def scored_log(validated: DataFrame, model: PipelineModel, keep_undefined: bool = False) -> DataFrame:
-    """Every request with a defined status (or every request), with the prediction of scored ones.
-
-    Built as a union of the scored and the other requests, so no join is needed.
-    """
-    others = validated.where(~_is_predict())
-    if not keep_undefined:
-        others = others.where(F.col("status").isNotNull())
-    others = others.select(
-        "request_id", "ts", "status", F.lit(None).cast("double").alias("prediction")
-    )
-    return score_requests(validated, model).unionByName(others)
+    """Every request with a defined status (or every request), with the prediction of scored ones."""
+    rows = validated if keep_undefined else validated.where(F.col("status").isNotNull())
+    scored = _score_valid(rows, model, _is_predict() & (F.col("status") == 200))
+    return scored.select("request_id", "ts", "status", "prediction")

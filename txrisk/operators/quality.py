@@ -103,3 +103,13 @@ def clean_transactions(raw: DataFrame, roll_date: bool = False) -> tuple[DataFra
     """
     parsed = with_parsed_time(drop_incomplete(raw), roll_date=roll_date)
     return parsed.where(F.col("ts").isNotNull()), parsed.where(F.col("ts").isNull())
+
+
+def set_aside(raw: DataFrame) -> DataFrame:
+    """Complete raw rows that the feature job sets aside because their time does not parse,
+    with the repaired text that failed."""
+    parsed = with_parsed_time(drop_incomplete(raw).withColumn("raw_datetime", F.col("tx_datetime")))
+    return parsed.where(F.col("ts").isNull()).select(
+        *RAW_COLUMNS[:1], F.col("raw_datetime").alias("tx_datetime"), F.col("tx_datetime").alias("repaired"),
+        *RAW_COLUMNS[2:],
+    )

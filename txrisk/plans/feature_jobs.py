@@ -58,6 +58,11 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_counts(_raw(spark, tables_dir))
 
 
+def feature_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete raw rows set aside by the feature job for an unreadable time, for repair and replay."""
+    return quality.set_aside(_raw(spark, tables_dir))
+
+
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table by day (replacing it) and return it as stored."""
     location = new_location(spark, "feature-build")

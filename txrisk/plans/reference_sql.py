@@ -128,6 +128,12 @@ DERIVE_TIME_COLUMNS = (
     "CASE WHEN ts IS NULL THEN NULL WHEN hour(ts) <= 6 THEN 1 ELSE 0 END AS is_night FROM p"
 )
 
+FEATURE_REJECTS = (
+    f"WITH t AS (SELECT *, {REPAIRED_TIME} AS repaired FROM transactions WHERE {COMPLETE_ROW}) "
+    "SELECT transaction_id, tx_datetime, repaired, customer_id, terminal_id, tx_amount, tx_time_seconds, "
+    f"tx_time_days, tx_fraud, tx_fraud_scenario FROM t WHERE ({parsed_time('repaired')}) IS NULL"
+)
+
 LABEL_COUNTS = "SELECT tx_fraud, tx_fraud_scenario, count(*) AS n FROM transactions GROUP BY ALL"
 
 USABLE_ROWS = (

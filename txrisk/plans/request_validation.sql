@@ -1,9 +1,11 @@
 -- Requests of view `requests` validated as the service does: status, failing fields and
 -- converted fields. Integers take integers, whole floats or text of either; doubles take
--- numbers or numeric text; ts takes 'yyyy-MM-dd HH:mm:ss' or ISO-8601 text.
+-- numbers or numeric text; ts takes 'yyyy-MM-dd HH:mm:ss' or ISO-8601 text. A bare NaN or
+-- Infinity token is not JSON, so such a body counts as not an object.
 WITH base AS (
     SELECT *, (method = 'POST' AND path = '/predict/') AS is_predict,
-           coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS obj
+           coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+                    AND NOT regexp_matches(body, '[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]'), false) AS obj
     FROM requests
 ), raw AS (
     SELECT *,

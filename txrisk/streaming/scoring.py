@@ -93,3 +93,17 @@ def read_scored_results(topic_rows: DataFrame) -> DataFrame:
         *codec.decode_result_fields(codec.as_text("value")),
     )
     return decoded
+
+
+def start_debug_sink(results: DataFrame, output_format: str = "console", query_name: str | None = None) -> StreamingQuery:
+    """Print (or keep in memory, with ``memory``) each micro-batch of results for an operator.
+
+    Results are shown as id, time, label, probability pair and prediction, in append mode.
+    """
+    shown = results.select(
+        "transaction_id", "ts", "tx_fraud", models.probability_pair("probability").alias("probability"), "prediction"
+    )
+    writer = shown.writeStream.format(output_format).outputMode("append")
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
