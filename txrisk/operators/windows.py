@@ -22,8 +22,6 @@ and independent of row order; means divide once at the end.
 from __future__ import annotations
 
 import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,20 +68,12 @@ def customer_spending_windows(
         day_cols += [F.sum("dn").over(frame).alias(f"dn{n}"), F.sum("ds").over(frame).alias(f"ds{n}")]
     day_totals = per_day.select(key, "d", *day_cols)
 
-    # Today's rows up to t, and the day N days back shifted onto today (kept when before t - N days).
-    query = per_sec.select(key, "d", "sec", "n", "s", F.lit(0).alias("kind"))
-    shifted = [
-        per_sec.select(
-            key,
-            (F.col("d") + n).alias("d"),
-            (F.col("sec") + n * DAY_SECONDS).alias("sec"),
-            "n",
-            "s",
-            F.lit(n).alias("kind"),
-        )
-        for n in days
-    ]
-    stacked = reduce(DataFrame.unionByName, [query] + shifted)
+    # Today's rows up to t (kind 0), and for each N the day N days back shifted onto today
+    # (kind N), kept when before t - N days. One generator makes all copies in a single pass.
+    copies = F.explode(F.array(*[F.lit(k) for k in (0, *days)])).alias("kind")
+    stacked = per_sec.select(key, "d", "sec", "n", "s", copies).withColumns(
+        {"d": F.col("d") + F.col("kind"), "sec": F.col("sec") + F.col("kind") * F.lit(DAY_SECONDS)}
+    )
     in_day = Window.partitionBy(key, "d").orderBy("sec")
     upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
     before = in_day.rangeBetween(Window.unboundedPreceding, -1)
