@@ -12,15 +12,14 @@ from txrisk.schemas import MESSAGE_FIELDS
 def test_request_bodies_decode_to_the_day_rows(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     replay = message_jobs.request_replay(spark, tables)
-    _, converted, bad = codec.decode_request_fields(F.col("body"))
-    decoded = replay.select("seq", bad.alias("bad"), *converted)
-    assert decoded.where(F.size("bad") > 0).count() == 0
+    decoded = codec.with_checked_request(replay, F.col("body"))
+    assert decoded.where(F.size("_bad") > 0).count() == 0
     day = selection_jobs.read_one_day(spark, tables).select(*MESSAGE_FIELDS)
-    back = decoded.select(*[F.col(c).cast(day.schema[c].dataType).alias(c) for c in MESSAGE_FIELDS])
+    back = decoded.select(*[F.col(f"f_{c}").cast(day.schema[c].dataType).alias(c) for c in MESSAGE_FIELDS])
     assert back.exceptAll(day).count() == 0 and day.exceptAll(back).count() == 0
     seqs = [r.seq for r in replay.orderBy("seq").collect()]
     assert seqs == list(range(1, len(seqs) + 1))
-    times = [r.ts for r in decoded.orderBy("seq").select(F.col("ts")).collect()]
+    times = [r.f_ts for r in decoded.orderBy("seq").select("f_ts").collect()]
     assert times == sorted(times)
 
 

@@ -7,7 +7,7 @@ integers), matching what each consumer accepts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,14 +36,25 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
-def decode_message_fields(text: Column) -> list[Column]:
-    """The 18 typed fields of a payment message; absent, null or mistyped fields are null.
+def with_parsed_message(df: DataFrame, text: Column, name: str = "_msg") -> DataFrame:
+    """Adds ``name``: the value parsed once into the typed message struct (null when the
+    value is not a JSON object), and ``_is_object``.
+
+    Parsing in its own projection keeps Spark from re-parsing the text for every field
+    read from it.
+    """
+    return df.withColumn("_is_object", is_json_object(text)).withColumn(
+        name, F.when(F.col("_is_object"), F.from_json(text, MESSAGE_SCHEMA))
+    )
+
+
+def message_fields(name: str = "_msg") -> list[Column]:
+    """The 18 typed fields of a parsed payment message; absent, null or mistyped fields are null.
 
     Integers take JSON integers only, doubles JSON numbers only, and ``ts`` ISO-8601
-    or ``yyyy-MM-dd HH:mm:ss`` text read as UTC. A value that is not a JSON object
-    gives all fields null.
+    or ``yyyy-MM-dd HH:mm:ss`` text read as UTC.
     """
-    j = F.when(is_json_object(text), F.from_json(text, MESSAGE_SCHEMA))
+    j = F.col(name)
     out = []
     for f in MESSAGE_SCHEMA.fields:
         c = j[f.name]
@@ -78,8 +89,13 @@ def encode_result_value(probability: str = "probability", vector_type: int = 1)
     )
 
 
-def decode_result_fields(text: Column) -> list[Column]:
-    j = F.when(is_json_object(text), F.from_json(text, RESULT_VALUE_SCHEMA))
+def with_parsed_result(df: DataFrame, text: Column, name: str = "_res") -> DataFrame:
+    """Adds ``name``: a result message parsed once (null when not a JSON object)."""
+    return df.withColumn(name, F.when(is_json_object(text), F.from_json(text, RESULT_VALUE_SCHEMA)))
+
+
+def result_fields(name: str = "_res") -> list[Column]:
+    j = F.col(name)
     return [
         j["transaction_id"].alias("transaction_id"),
         tf.parse_message_time(j["ts"]).alias("ts"),
@@ -102,23 +118,29 @@ def _lenient_integer(s: Column) -> Column:
     return F.coalesce(exact, whole)
 
 
-def decode_request_fields(text: Column) -> tuple[Column, list[Column], Column]:
-    """(is object, converted 18 fields, sorted names of absent or unconvertible fields)."""
-    obj = is_json_object(text)
-    raw = F.from_json(text, _TEXT_SCHEMA)
-    converted, bad = [], []
+def with_checked_request(df: DataFrame, text: Column) -> DataFrame:
+    """Adds ``_is_object``, the 18 converted fields (``f_`` + name) and ``_bad``, the sorted
+    names of absent or unconvertible fields (``['body']`` when not a JSON object).
+
+    The body is parsed once, in its own projection, as raw text per field.
+    """
+    parsed = df.withColumn("_is_object", is_json_object(text)).withColumn("_raw", F.from_json(text, _TEXT_SCHEMA))
+    converted = {}
     for name in MESSAGE_FIELDS:
-        s = raw[name]
+        s = F.col("_raw")[name]
         if name == "ts":
             v = tf.parse_message_time(s)
         elif name in DOUBLE_MESSAGE_FIELDS:
             v = s.try_cast("double")
         else:
             v = _lenient_integer(s)
-        converted.append(v.alias(name))
-        bad.append(F.when(v.isNull(), F.lit(name)))
-    bad_fields = F.when(obj, F.array_sort(F.array_compact(F.array(*bad)))).otherwise(F.array(F.lit("body")))
-    return obj, converted, bad_fields
+        converted[f"f_{name}"] = v
+    checked = parsed.withColumns(converted)
+    bad = [F.when(F.col(f"f_{n}").isNull(), F.lit(n)) for n in MESSAGE_FIELDS]
+    bad_fields = F.when(F.col("_is_object"), F.array_sort(F.array_compact(F.array(*bad)))).otherwise(
+        F.array(F.lit("body"))
+    )
+    return checked.withColumn("_bad", bad_fields).drop("_raw")
 
 
 def features_complete(columns=MODEL_FEATURES) -> Column:

@@ -29,27 +29,24 @@ def encode_transaction_messages(features: DataFrame) -> DataFrame:
 def decode_transaction_messages(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> DataFrame:
     """Payment messages to partition, offset and the 18 typed fields (bad or absent ones null)."""
     msgs = topic.where(F.col("topic") == name)
-    return msgs.select("partition", "offset", *codec.decode_message_fields(codec.as_text("value")))
+    parsed = codec.with_parsed_message(msgs, codec.as_text("value"))
+    return parsed.select("partition", "offset", *codec.message_fields())
 
 
-def with_scoreability(decoded_with_text: DataFrame, text: str = "_text") -> DataFrame:
-    """Adds ``reason``: null when scoreable, 'bad_value' when the value is not a JSON object,
-    else 'bad_feature' when a model input is missing or NaN."""
+def decode_with_reason(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> DataFrame:
+    """Decoded payment messages with their key text and ``reason``: null when scoreable,
+    'bad_value' when the value is not a JSON object, else 'bad_feature' when a model input
+    is missing or NaN."""
+    msgs = topic.where(F.col("topic") == name)
+    parsed = codec.with_parsed_message(msgs, codec.as_text("value"))
+    decoded = parsed.select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), "_is_object", *codec.message_fields()
+    )
     reason = (
-        F.when(~codec.is_json_object(F.col(text)), F.lit("bad_value"))
+        F.when(~F.col("_is_object"), F.lit("bad_value"))
         .when(~codec.features_complete(MODEL_FEATURES), F.lit("bad_feature"))
     )
-    return decoded_with_text.withColumn("reason", reason)
-
-
-def decode_with_reason(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> DataFrame:
-    """Decoded payment messages with their key text and why they cannot be scored (or null)."""
-    msgs = topic.where(F.col("topic") == name).withColumn("_text", codec.as_text("value"))
-    decoded = msgs.select(
-        "partition", "offset", F.col("key").cast("string").alias("key"), "_text",
-        *codec.decode_message_fields(F.col("_text")),
-    )
-    return with_scoreability(decoded).drop("_text")
+    return decoded.withColumn("reason", reason).drop("_is_object")
 
 
 def quarantine_bad_messages(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> DataFrame:
@@ -69,10 +66,8 @@ def encode_result_messages(scored: DataFrame) -> DataFrame:
 def decode_result_messages(topic: DataFrame, name: str = RESULTS_TOPIC) -> DataFrame:
     """Result messages with their position, key text and decoded fields."""
     msgs = topic.where(F.col("topic") == name)
-    return msgs.select(
-        "partition", "offset", F.col("key").cast("string").alias("key"),
-        *codec.decode_result_fields(codec.as_text("value")),
-    )
+    parsed = codec.with_parsed_result(msgs, codec.as_text("value"))
+    return parsed.select("partition", "offset", F.col("key").cast("string").alias("key"), *codec.result_fields())
 
 
 def result_message_counts(topic: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def _is_predict() -> Column:
 
 def validate_requests(log: DataFrame) -> DataFrame:
     """Each request with ``status`` and ``bad_fields`` plus the converted 18 fields (prefixed ``f_``)."""
-    obj, converted, bad_fields = codec.decode_request_fields(F.col("body"))
-    checked = log.select("request_id", "ts", "method", "path", F.struct(*converted).alias("_f"), bad_fields.alias("_bad"))
+    checked = codec.with_checked_request(log.select("request_id", "ts", "method", "path", "body"), F.col("body"))
     is_predict = _is_predict()
     is_get_ok = (F.col("method") == "GET") & F.col("path").isin("/", "/metrics")
     status = (
@@ -36,7 +35,7 @@ def validate_requests(log: DataFrame) -> DataFrame:
     bad = F.when(is_predict, F.col("_bad"))
     return checked.select(
         "request_id", "ts", "method", "path", status.cast("int").alias("status"), bad.alias("bad_fields"),
-        *[F.col(f"_f.{n}").alias(f"f_{n}") for n in MESSAGE_FIELDS],
+        *[F.col(f"f_{n}") for n in MESSAGE_FIELDS],
     )
 
 
@@ -61,27 +60,38 @@ def score_requests(validated: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select("request_id", "ts", "status", "prediction")
 
 
-def _windowed(df: DataFrame, interval: str, *aggs: Column) -> DataFrame:
-    grouped = df.where(F.col("status").isNotNull()).groupBy(F.window("ts", interval).alias("w")).agg(*aggs)
-    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *[
-        c for c in grouped.columns if c != "w"
-    ])
+def windowed_counts(log: DataFrame, value: Column, name: str, interval: str) -> DataFrame:
+    """Per tumbling window of ``ts``: requests with a defined status matching ``value``.
+
+    Only windows holding at least one request with a defined status appear. The window
+    filter is applied to the aggregate, not to the rows: rows keep flowing through the
+    wide validation projection unfiltered, which keeps the optimizer's constraint
+    inference small, and on a stream every entry still advances the watermark.
+    """
+    defined = F.col("status").isNotNull()
+    counted = log.groupBy(F.window("ts", interval).alias("w")).agg(
+        F.count_if(defined).alias("_defined"),
+        F.count_if(defined & F.coalesce(value, F.lit(False))).cast("long").alias(name),
+    )
+    return counted.where(F.col("_defined") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name
+    )
 
 
 def fraud_per_interval(scored_log: DataFrame, interval: str = "12 hours") -> DataFrame:
     """Predicted frauds per interval and their running total over earlier intervals.
 
-    ``scored_log`` holds every request with a defined status and the predictions of
-    scored ones. The running total runs over the per-interval table, one row per
-    interval, so its size is set by the time span, not by the request volume.
+    ``scored_log`` holds the requests with the predictions of scored ones. The running
+    total runs over the per-interval table, one row per interval, so its size is set by
+    the time span, not by the request volume.
     """
-    per = _windowed(scored_log, interval, F.count_if(F.col("prediction") == 1.0).cast("long").alias("n_fraud"))
+    per = windowed_counts(scored_log, F.col("prediction") == 1.0, "n_fraud", interval)
     total = F.sum("n_fraud").over(Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0))
     return per.withColumn("running_total", total.cast("long"))
 
 
 def rejects_per_interval(validated: DataFrame, interval: str = "12 hours") -> DataFrame:
-    return _windowed(validated, interval, F.count_if(F.col("status") == 422).cast("long").alias("n_rejects"))
+    return windowed_counts(validated, F.col("status") == 422, "n_rejects", interval)
 
 
 def requests_by_status(validated: DataFrame) -> DataFrame:
@@ -93,8 +103,7 @@ def reject_alert(validated: DataFrame, interval: str = "12 hours", threshold: in
     return rejects_per_interval(validated, interval).where(F.col("n_rejects") > threshold)
 
 
-def scored_log(validated: DataFrame, model: PipelineModel, keep_undefined: bool = False) -> DataFrame:
-    """Every request with a defined status (or every request), with the prediction of scored ones."""
-    rows = validated if keep_undefined else validated.where(F.col("status").isNotNull())
-    scored = _score_valid(rows, model, _is_predict() & (F.col("status") == 200))
+def scored_log(validated: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every request, with the prediction of scored ones (null for the rest)."""
+    scored = _score_valid(validated, model, _is_predict() & (F.col("status") == 200))
     return scored.select("request_id", "ts", "status", "prediction")

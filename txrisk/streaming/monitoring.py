@@ -2,7 +2,9 @@
 
 Interval counts use event-time windows with a watermark, so entries written up to
 ``lateness`` after later ones still count, each closed window is emitted once, and
-state older than the watermark is dropped. Progress and state live in checkpoints.
+state older than the watermark is dropped. The watermark sits on the raw log, so every
+entry advances event time, even one without a defined status. Progress and state live
+in checkpoints.
 """
 
 from __future__ import annotations
@@ -33,30 +35,13 @@ def start_request_scoring(
     return _trigger(w.outputMode("append"), available_now, processing_time).start()
 
 
-def _windowed_counts(log: DataFrame, value: F.Column, name: str, interval: str, lateness: str) -> DataFrame:
-    """Counts per event-time window of rows matching ``value``, for windows holding at least
-    one request with a defined status.
-
-    Every entry, with or without a status, reaches the watermark: the window filter is
-    applied after the aggregate, where it cannot be pushed beneath the watermark.
-    """
-    marked = log.withWatermark("ts", lateness)
-    counted = marked.groupBy(F.window("ts", interval).alias("w")).agg(
-        F.count_if(F.col("status").isNotNull()).alias("_defined"),
-        F.count_if(F.coalesce(value, F.lit(False)) & F.col("status").isNotNull()).cast("long").alias(name),
-    )
-    return counted.where(F.col("_defined") > 0).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name
-    )
-
-
 def start_reject_alert(
     log: DataFrame, path: str, checkpoint: str, interval: str = "12 hours", threshold: int = 10,
     lateness: str = "2 hours", available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Emit every closed interval with more than ``threshold`` rejects, once, to ``path``."""
-    validated = monitoring.validate_requests(log)
-    counts = _windowed_counts(validated, F.col("status") == 422, "n_rejects", interval, lateness)
+    validated = monitoring.validate_requests(log.withWatermark("ts", lateness))
+    counts = monitoring.windowed_counts(validated, F.col("status") == 422, "n_rejects", interval)
     alerts = counts.where(F.col("n_rejects") > threshold)
     w = alerts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return _trigger(w.outputMode("append"), available_now, processing_time).start()
@@ -67,8 +52,8 @@ def start_fraud_counter(
     lateness: str = "2 hours", available_now: bool = False, processing_time: str | None = None,
 ) -> StreamingQuery:
     """Predicted frauds per closed interval, each valid request scored once, appended to ``path``."""
-    scored = monitoring.scored_log(monitoring.validate_requests(log), model, keep_undefined=True)
-    counts = _windowed_counts(scored, F.col("prediction") == 1.0, "n_fraud", interval, lateness)
+    scored = monitoring.scored_log(monitoring.validate_requests(log.withWatermark("ts", lateness)), model)
+    counts = monitoring.windowed_counts(scored, F.col("prediction") == 1.0, "n_fraud", interval)
     w = counts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return _trigger(w.outputMode("append"), available_now, processing_time).start()
 

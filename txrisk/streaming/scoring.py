@@ -87,12 +87,13 @@ def read_scored_results(topic_rows: DataFrame) -> DataFrame:
     def pos(k: str):
         return F.filter(h, lambda x: x["key"] == k)[0]["value"].cast("string")
 
-    decoded = topic_rows.where(F.col("topic") == messages.RESULTS_TOPIC).select(
+    rows = topic_rows.where(F.col("topic") == messages.RESULTS_TOPIC)
+    parsed = codec.with_parsed_result(rows, codec.as_text("value"))
+    return parsed.select(
         pos("source_partition").cast("int").alias("partition"),
         pos("source_offset").cast("long").alias("offset"),
-        *codec.decode_result_fields(codec.as_text("value")),
+        *codec.result_fields(),
     )
-    return decoded
 
 
 def start_debug_sink(results: DataFrame, output_format: str = "console", query_name: str | None = None) -> StreamingQuery:
