@@ -90,3 +90,18 @@ def test_landing_stream_takes_each_file_once_across_restarts(spark):
         q.awaitTermination()
     rows = spark.read.parquet(f"{out}/raw").groupBy("file_name").count().collect()
     assert {(r.file_name, r["count"]) for r in rows} == {("b.txt", 2), ("c.txt", 1)}
+
+
+def test_store_listing_of_both_stores_matches_sql(spark, data_dir):
+    from tests import oracle
+    from txrisk.plans import ingest_jobs
+    from txrisk.plans.reference_sql import STORE_FILES
+
+    tables = f"{data_dir}/odd"
+    for store in ("landing", "ingested"):
+        got = oracle.rows_of_spark(ingest_jobs.list_store_files(spark, tables, store=store))
+        sql = (
+            "SELECT row_number() OVER (ORDER BY name) AS position, name, path, length FROM ("
+            + STORE_FILES.format(store=store) + ")"
+        )
+        assert oracle.differences(got, oracle.rows_of_sql(oracle.duck(tables), sql)) == []
