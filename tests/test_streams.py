@@ -34,9 +34,8 @@ def test_stream_scores_like_batch_and_sets_bad_messages_aside(spark):
 
     def run():
         stream = topics.read_topic(spark, "transactions", topics.FILES, {"path": src}, stream=True)
-        for q in scoring.start_scoring(stream, model, topics.FILES, {"path": f"{out}/results"}, f"{out}/rejects",
-                                       f"{out}/ck", available_now=True):
-            q.awaitTermination()
+        scoring.start_scoring(stream, model, topics.FILES, {"path": f"{out}/results"}, f"{out}/rejects",
+                              f"{out}/ck", available_now=True).awaitTermination()
 
     run()
     results = scoring.read_scored_results(spark.read.parquet(f"{out}/results")).collect()
@@ -49,6 +48,11 @@ def test_stream_scores_like_batch_and_sets_bad_messages_aside(spark):
     assert rejects == {(1, "bad_value"), (2, "bad_feature")}
     run()
     assert spark.read.parquet(f"{out}/results").count() == 1
+    # A new message after a restart is scored once; earlier ones are not scored again.
+    _topic(spark, src, [json.dumps(payment_body(transaction_id=9, tx_amount=1.0))])
+    run()
+    ids = sorted(r.transaction_id for r in scoring.read_scored_results(spark.read.parquet(f"{out}/results")).collect())
+    assert ids == [1, 9]
 
 
 def test_encoded_messages_decode_back(spark, data_dir):

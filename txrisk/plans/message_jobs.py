@@ -90,11 +90,11 @@ def run_scoring_stream(
 ) -> DataFrame:
     """Score a topic stream until it has no more input; return the published results decoded."""
     results_path = f"{location}/results-topic"
-    for q in scoring.start_scoring(
+    query = scoring.start_scoring(
         source, model, topics.FILES, {"path": results_path}, f"{location}/rejects", f"{location}/checkpoints",
         available_now=True,
-    ):
-        q.awaitTermination()
+    )
+    query.awaitTermination()
     return scoring.read_scored_results(spark.read.parquet(results_path))
 
 

@@ -61,9 +61,10 @@ def as_topic_rows(messages: DataFrame, topic: str, partitions: int = 1) -> DataF
 
 
 def publish_batch(messages: DataFrame, topic: str, transport: str, options: dict) -> None:
-    """Write a bounded (key, value) table to a topic."""
+    """Write a bounded (key, value[, headers]) table to a topic."""
     if transport == KAFKA:
-        writer = messages.select("key", "value").write.format("kafka").option("topic", topic)
+        cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
+        writer = messages.select(*cols).write.format("kafka").option("topic", topic)
         for k, v in options.items():
             writer = writer.option(k, v)
         writer.save()

@@ -56,28 +56,39 @@ def start_scoring(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the scoring stream: results to topic 'results', rejects to ``rejects_path``."""
-    results, rejects = score_messages(source, model)
-    out = result_messages(results)
-    if transport == topics.KAFKA:
-        writer = out.withColumn("topic", F.lit(messages.RESULTS_TOPIC)).writeStream.format("kafka")
-        for k, v in sink_options.items():
-            writer = writer.option(k, v)
-    else:
-        writer = topics.as_topic_rows(out, messages.RESULTS_TOPIC).writeStream.format("parquet").option(
-            "path", sink_options["path"]
+) -> StreamingQuery:
+    """Start the scoring stream: results to topic 'results', rejects to ``rejects_path``.
+
+    One query reads each micro-batch once; the batch is decoded and scored once (kept in
+    memory for its two writes) and written to both outputs. File outputs go to one folder
+    per batch id, overwritten on a retry, so a replayed batch replaces itself instead of
+    adding rows; a broker receives results at least once.
+    """
+    decoded = messages.decode_with_reason(source)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        good = batch.where(F.col("reason").isNull()).drop("reason")
+        scored = models.score_batch(good, model).select(
+            "partition", "offset", "transaction_id", "ts", "tx_fraud", "probability", "prediction"
         )
-    reject_writer = rejects.writeStream.format("parquet").option("path", rejects_path)
-    started = []
-    for w, name in ((writer, "results"), (reject_writer, "rejects")):
-        w = w.outputMode("append").option("checkpointLocation", f"{checkpoint}/{name}")
-        if available_now:
-            w = w.trigger(availableNow=True)
-        elif processing_time:
-            w = w.trigger(processingTime=processing_time)
-        started.append(w.start())
-    return started
+        out = result_messages(scored)
+        if transport == topics.KAFKA:
+            topics.publish_batch(out, messages.RESULTS_TOPIC, transport, sink_options)
+        else:
+            topics.as_topic_rows(out, messages.RESULTS_TOPIC).write.mode("overwrite").parquet(
+                f"{sink_options['path']}/batch={batch_id}"
+            )
+        rejects = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason")
+        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
+        batch.unpersist()
+
+    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def read_scored_results(topic_rows: DataFrame) -> DataFrame:
