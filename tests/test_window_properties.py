@@ -1,7 +1,5 @@
 """Rolling features against a brute-force loop, and independence from row order."""
 
-import datetime as dt
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -107,7 +107,6 @@ def result_fields(name: str = "_res") -> list[Column]:
 
 # Lenient request decoding: every field first as raw text.
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS])
-_INTEGER_REQUEST_FIELDS = [n for n in MESSAGE_FIELDS if n != "ts" and n not in DOUBLE_MESSAGE_FIELDS]
 
 
 def _lenient_integer(s: Column) -> Column:

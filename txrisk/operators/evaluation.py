@@ -153,15 +153,6 @@ def metrics_table(spark: SparkSession, values: dict[str, float | None]) -> DataF
     return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in values.items()], schema)
 
 
-def metrics_long(wide: DataFrame, names: dict[str, str]) -> DataFrame:
-    """A one-row metrics frame to (metric, value) rows: ``names`` maps column to metric name."""
-    return wide.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for c, m in names.items()])
-        ).alias("m")
-    ).select("m.metric", "m.value")
-
-
 def log_metrics(metrics: DataFrame, path: str, experiment: str, run: str) -> DataFrame:
     """Append (experiment, run, metric, value) rows to the run-metrics log; never overwrite."""
     rows = metrics.select(

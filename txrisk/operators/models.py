@@ -97,11 +97,6 @@ def train_forest(
     return Pipeline(stages=[assembler(columns), rf]).fit(_label_double(df, label))
 
 
-def fraud_probability(c: str = "probability") -> Column:
-    """The fraud-class entry of a probability vector or array."""
-    return F.element_at(F.col(c), 2)
-
-
 def score_batch(df: DataFrame, model: PipelineModel) -> DataFrame:
     """``df`` plus ``probability`` (of fraud, a double) and ``prediction`` (0.0 or 1.0)."""
     helper = ("features", "rawPrediction", "probability", "prediction")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.operators import messages, models, selection
 from txrisk.plans.model_jobs import score_feature_table
@@ -117,7 +116,3 @@ def scoring_loop(spark: SparkSession, tables_dir: str, model: PipelineModel | No
     source = topics.read_topic(spark, messages.PAYMENTS_TOPIC, topics.FILES, options, stream=True)
     out = run_scoring_stream(spark, source, model, location)
     return out.select("transaction_id", "ts", "tx_fraud", "probability", "prediction")
-
-
-def count_published(topic_rows: DataFrame) -> DataFrame:
-    return messages.result_message_counts(topic_rows.where(F.col("topic").isNotNull()))

@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, models, selection
 from txrisk.plans.features import stored_features

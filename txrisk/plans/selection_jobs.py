@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.operators import models, quality, selection
 from txrisk.plans.features import stored_features
@@ -78,7 +77,3 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.time_range(stored_features(spark, tables_dir), *VALIDATION_PERIOD)
-
-
-def by_time(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("ts"), F.col("transaction_id"))
