@@ -53,3 +53,13 @@ def test_standardized_features_have_zero_mean(spark, data_dir):
     scaled = models.standardize(features)
     first = scaled.select(F.avg(F.col("scaled")[0]), F.stddev_samp(F.col("scaled")[0])).first()
     assert abs(first[0]) < 1e-9 and abs(first[1] - 1.0) < 1e-9
+
+
+def test_nightly_cycle_logs_training_and_validation(spark, data_dir):
+    from txrisk.plans.nightly import nightly_cycle
+
+    rows = nightly_cycle(spark, f"{data_dir}/sf0.001").collect()
+    assert {(r.experiment, r.metric) for r in rows} == {
+        ("train", m) for m in ("ROC-train", "ROC-test", "Acc-train", "Acc-test")
+    } | {("validate", m) for m in ("ROC-latest", "Acc-latest", "ROC-staging", "Acc-staging")}
+    assert len({r.run for r in rows}) == 1
