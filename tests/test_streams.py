@@ -66,3 +66,14 @@ def test_encoded_messages_decode_back(spark, data_dir):
     ).drop("partition", "offset")
     original = features.select(*decoded.columns)
     assert decoded.exceptAll(original).count() == 0 and original.exceptAll(decoded).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir):
+    from txrisk.plans import message_jobs, stream_jobs
+
+    folder = new_location(spark, "test-tables")
+    spark.read.parquet(f"{data_dir}/sf0.001/messages.parquet").repartition(3).write.parquet(f"{folder}/messages.parquet")
+    streamed = stream_jobs.stream_result_consumer(spark, folder)
+    batch = message_jobs.decode_result_messages(spark, folder)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

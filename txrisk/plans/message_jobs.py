@@ -10,7 +10,7 @@ from txrisk.plans.model_jobs import score_feature_table
 from txrisk.plans.selection_jobs import REPLAY_DAY, read_one_day
 from txrisk.session import new_location, use_utc
 from txrisk.sources import topics
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, stream_location
 from txrisk.streaming import scoring
 
 
@@ -19,9 +19,9 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
 
 
-def topic_files(tables_dir: str) -> dict:
+def topic_files(spark: SparkSession, tables_dir: str) -> dict:
     """File-transport options reading the ``messages`` table of a data folder as a topic."""
-    return {"path": tables_dir, "pathGlobFilter": "messages.parquet"}
+    return stream_location(spark, tables_dir, "messages")
 
 
 def decode_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,9 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str, model: PipelineMode
     """Stream the payments topic from the earliest offset, score, publish; return the results."""
     use_utc(spark)
     model = model or models.rule_scorecards()["latest"]
-    source = topics.read_topic(spark, messages.PAYMENTS_TOPIC, topics.FILES, topic_files(tables_dir), stream=True)
+    source = topics.read_topic(
+        spark, messages.PAYMENTS_TOPIC, topics.FILES, topic_files(spark, tables_dir), stream=True
+    )
     out = run_scoring_stream(spark, source, model, new_location(spark, "scoring-stream"))
     return out.select("partition", "offset", "transaction_id", "ts", "tx_fraud", "probability", "prediction")
 

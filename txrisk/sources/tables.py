@@ -9,6 +9,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> dict:
+    """Options that read one table of a data folder as a stream of files.
+
+    A table stored as a folder is read as that folder; a table stored as a single file is
+    picked out of the data folder by name.
+    """
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return {"path": path}
+    return {"path": tables_dir, "pathGlobFilter": f"{name}.parquet"}
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
