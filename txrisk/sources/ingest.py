@@ -63,8 +63,10 @@ class RawStore:
         return self.spark.read.schema(RAW_STORE_SCHEMA).parquet(self.path).select(*PARSED_COLUMNS)
 
     def _write(self, parsed: DataFrame) -> None:
+        # Range-partitioned by file and line: a large file is written by many tasks, each
+        # holding a contiguous run of its lines, and no task writes to many file folders.
         (
-            parsed.repartition("file_name")
+            parsed.repartitionByRange("file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
