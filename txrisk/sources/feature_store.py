@@ -27,12 +27,16 @@ def write_partitioned(
 
     Rows are range-partitioned by day and time first, so each task writes one or two
     day directories and files come out sorted by time; a busy day is split across
-    many tasks instead of landing in one. ``dynamic`` replaces only the days present
+    many tasks instead of landing in one, and a row id breaks ties so that even many
+    rows of one second spread over tasks. ``dynamic`` replaces only the days present
     in ``df``; otherwise the whole target is replaced.
     """
     _prepare_write(df.sparkSession)
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(
+        *PARTITION_COLUMNS, "ts", "_tie"
+    )
     writer = (
-        df.repartitionByRange(*PARTITION_COLUMNS, "ts")
+        ranged.drop("_tie")
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
