@@ -148,6 +148,22 @@ def monthly_missed_fraud_loss(scored: DataFrame, cap: float = 500000.0, scale: i
     return agg.select("year", "month", amount.alias("missed_amount"), "n_missed", (amount > F.lit(cap)).alias("over_cap"))
 
 
+def missed_fraud_by_scenario(scored: DataFrame, scale: int = 2) -> DataFrame:
+    """Per fraud scenario: frauds, frauds the model missed, and the missed amount (exact cents)."""
+    fraud = _is("tx_fraud", 1)
+    missed = fraud & _is("prediction", 0.0)
+    agg = scored.where(fraud).groupBy("tx_fraud_scenario").agg(
+        F.count(F.lit(1)).alias("frauds"),
+        F.count_if(missed).cast("long").alias("missed"),
+        F.coalesce(F.sum(F.when(missed, amount_units("tx_amount", scale))), F.lit(0)).alias("_u"),
+    )
+    return agg.select(
+        "tx_fraud_scenario", "frauds", "missed",
+        (F.col("_u").cast("double") / F.lit(float(10**scale))).alias("missed_amount"),
+        _div(F.lit(100.0) * F.col("missed"), F.col("frauds")).alias("missed_pct"),
+    )
+
+
 def metrics_table(spark: SparkSession, values: dict[str, float | None]) -> DataFrame:
     schema = T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType())])
     return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in values.items()], schema)

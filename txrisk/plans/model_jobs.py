@@ -68,6 +68,11 @@ def promotion_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.promotion_verdict(compare_models(spark, tables_dir))
 
 
+def missed_fraud_by_scenario(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
+    """Validation-period frauds per scenario: how many the model misses and their amount."""
+    return evaluation.missed_fraud_by_scenario(_scored_validation(spark, tables_dir, model))
+
+
 def monthly_missed_fraud_loss(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
     model = model or models.rule_scorecards()["latest"]
     return evaluation.monthly_missed_fraud_loss(models.score_batch(stored_features(spark, tables_dir), model))

@@ -242,6 +242,12 @@ MONTHLY_MISSED_FRAUD_LOSS = over_features(
     "coalesce(sum(CASE WHEN tx_fraud = 1 AND prediction = 0.0 THEN round(tx_amount * 100)::BIGINT END), 0)::DOUBLE "
     f"/ 100.0 > 500000 AS over_cap FROM ({scored(where='true')}) GROUP BY ALL"
 )
+MISSED_FRAUD_BY_SCENARIO = over_features(
+    "SELECT tx_fraud_scenario, count(*) AS frauds, count_if(prediction = 0.0) AS missed, "
+    "coalesce(sum(CASE WHEN prediction = 0.0 THEN round(tx_amount * 100)::BIGINT END), 0)::DOUBLE / 100.0 "
+    "AS missed_amount, 100.0 * count_if(prediction = 0.0) / count(*) AS missed_pct "
+    f"FROM ({scored()}) WHERE tx_fraud = 1 GROUP BY ALL"
+)
 MODEL_SAVE_LOAD = over_features(
     f"SELECT transaction_id, prediction AS prediction_before, prediction AS prediction_after FROM ({scored()})"
 )
