@@ -93,15 +93,15 @@ def test_landing_stream_takes_each_file_once_across_restarts(spark):
 
 
 def test_store_listing_of_both_stores_matches_sql(spark, data_dir):
-    from tests import oracle
+    from tests import sql_compare
     from txrisk.plans import ingest_jobs
     from txrisk.plans.reference_sql import STORE_FILES
 
     tables = f"{data_dir}/odd"
     for store in ("landing", "ingested"):
-        got = oracle.rows_of_spark(ingest_jobs.list_store_files(spark, tables, store=store))
+        got = sql_compare.rows_of_spark(ingest_jobs.list_store_files(spark, tables, store=store))
         sql = (
             "SELECT row_number() OVER (ORDER BY name) AS position, name, path, length FROM ("
             + STORE_FILES.format(store=store) + ")"
         )
-        assert oracle.differences(got, oracle.rows_of_sql(oracle.duck(tables), sql)) == []
+        assert sql_compare.differences(got, sql_compare.rows_of_sql(sql_compare.duck(tables), sql)) == []
