@@ -19,3 +19,13 @@ def test_period_read_prunes_day_directories(spark, data_dir):
     features = stored_features(spark, f"{data_dir}/sf0.001")
     plan = _plan(selection.time_range(features, "2019-10-28", "2019-11-05"))
     assert "PartitionFilters: [" in plan and "make_date" in plan
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, data_dir):
+    from txrisk.sources.tables import spread_small_input
+
+    folder = f"{data_dir}/sf0.001"
+    one_split = spark.read.parquet(f"{folder}/transactions.parquet").coalesce(1)
+    assert spread_small_input(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_input(many) is many
