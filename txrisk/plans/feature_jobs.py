@@ -8,7 +8,6 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.functions import time as tf
 from txrisk.operators import quality, windows
@@ -127,8 +126,3 @@ def export_feature_table(
 def all_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature rows computed lazily, without writing."""
     return feature_rows(_raw(spark, tables_dir))
-
-
-def feature_table_flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship: every usable payment with its 15 model features, computed in one plan."""
-    return all_feature_rows(spark, tables_dir).orderBy(F.col("ts"), F.col("transaction_id"))
