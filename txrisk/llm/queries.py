@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, decontamination, exact_dedup, sharding, simhash
+from txrisk.llm import bpe, decontamination, exact_dedup, quality, sharding, simhash
 from txrisk.llm.common import table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 N_SHARDS = 16
+QUALITY_THRESHOLD = 0.3
 
 
 def joined_hash(parts: Column) -> Column:
@@ -39,6 +40,27 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def held_out(doc_id: Column, remainder: int) -> Column:
+    """A fixed fifth of the documents."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == remainder
+
+
+def quality_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> quality.QualityModel:
+    """The quality model learned from the labels of documents that are not held out."""
+    labels = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"), 0))
+    return quality.fit_quality(docs, labels, "doc_id", "text", "quality")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a reader would call a document good, learned from labels."""
+    docs = table(spark, tables_dir, "documents")
+    scored = quality.score_quality(docs, "text", quality_model(spark, tables_dir, docs), carry=["doc_id"])
+    return scored.select(
+        "row.doc_id", F.coalesce(held_out(F.col("row.doc_id"), 0), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one that stays of all documents with the same text."""
     links = exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"), "doc_id", "text")
