@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, decontamination, exact_dedup, quality, sharding, simhash
+from txrisk.llm import bpe, decontamination, exact_dedup, quality, sharding, simhash, warc
 from txrisk.llm.common import table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -67,6 +67,13 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.withColumnRenamed("id", "doc_id")
 
 
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of WARC archives written from all pages, as read back from the files."""
+    folder = warc.write_archives(table(spark, tables_dir, "pages"), "page_id", "url", "html")
+    found = warc.read_archives(spark, folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.near_duplicates(table(spark, tables_dir, "documents"), "doc_id", "text", SHINGLE_WORDS, MAX_BITS)
