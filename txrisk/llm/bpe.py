@@ -13,7 +13,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,12 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.common import slices
+
 #: How byte-level BPE cuts a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a worker, and the longest of them.
 CACHE_WORDS, CACHE_LENGTH = 400_000, 64
-#: Bytes of new words that are merged together.
-MERGE_BYTES = 1 << 20
+#: Characters of new words that are merged together, and bytes of text encoded together.
+MERGE_BYTES, SLICE_BYTES = 1 << 20, 1 << 22
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -89,41 +91,34 @@ class BytePairCodec:
         ids = symbols[order].astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def pieces(self, text: str) -> Iterator[list[str] | int]:
-        """The words of each stretch of ordinary text, and the special tokens between them."""
-        for part in self.cut.split(text) if self.cut else [text]:
-            if part:
-                yield self.special[part] if part in self.special else self.words.findall(part)
-
-    def learn(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The ids of words that are not remembered; short ones are remembered from now on."""
-        found, batch, size = {}, [], 0
-        for w in [*words, None]:
-            if w is not None:
-                batch.append(w)
-                size += len(w)
-            if batch and (w is None or size >= MERGE_BYTES):
-                found.update(zip(batch, self.merge([x.encode() for x in batch])))
-                batch, size = [], 0
-        if len(self.known) + len(found) > CACHE_WORDS:
-            self.known.clear()
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= CACHE_LENGTH)
+    def pieces(self, text: str) -> list[list[str] | bytes]:
+        """The words of each stretch of ordinary text, and the ids of the special tokens between them."""
+        parts = self.cut.split(text) if self.cut else [text]
+        return [self.special[p].to_bytes(4, "little") if p in self.special else self.words.findall(p) for p in parts if p]
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of new words, merged together in batches of bounded size."""
+        found: dict[str, bytes] = {}
+        ends = np.cumsum([len(w) for w in words]) // MERGE_BYTES
+        for batch in np.split(np.arange(len(words)), np.flatnonzero(np.diff(ends)) + 1):
+            own = [words[i] for i in batch]
+            found.update(zip(own, self.merge([w.encode() for w in own])))
         return found
 
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian 32-bit integers."""
-        out = []
-        for piece in self.pieces(text):
-            if isinstance(piece, int):
-                out.append(piece.to_bytes(4, "little"))
-                continue
-            known = self.known
-            new = {w for w in piece if w not in known}
-            if new:
-                kept = {w: known[w] for w in set(piece) - new}
-                known = kept | self.learn(new)
-            out.append(b"".join([known[w] for w in piece]))
-        return b"".join(out)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as little-endian 32-bit integers."""
+        cut = [self.pieces(t) for t in texts]
+        new = {w for pieces in cut for p in pieces if isinstance(p, list) for w in p if w not in self.known}
+        if new:
+            self.known.update(self.learn(list(new)))
+        known = self.known
+        ids = [b"".join([p if isinstance(p, bytes) else b"".join([known[w] for w in p]) for p in ps]) for ps in cut]
+        if len(known) > CACHE_WORDS:
+            known.clear()
+        for word in new:
+            if len(word) > CACHE_LENGTH:
+                known.pop(word, None)
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit token ids, special tokens included."""
@@ -149,9 +144,8 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, definition: str) -
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [own.encode(t) for t in part["text"].to_pylist()]
+            for part in slices(batch, batch["text"], SLICE_BYTES):
+                ids = own.encode(part["text"].to_pylist())
                 decoded = pa.array([own.decode(i) for i in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(ids, pa.binary()), decoded], ["id", "token_ids", "decoded"])
 

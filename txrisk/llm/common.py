@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +42,12 @@ def keep_matching(docs: DataFrame, id_col: str, key: Column, winners: DataFrame)
         .where("nth = 1")
         .select("row.*")
     )
+
+
+def slices(batch: pa.RecordBatch, values: pa.Array, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``values`` (strings or binaries) take about ``max_bytes``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(cuts, cuts[1:]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
