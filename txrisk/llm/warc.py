@@ -27,9 +27,14 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.common import stored
 from txrisk.session import new_location
 
 MIN_REVISIT = 1000
+#: The largest table of repeated payloads that is sent to every task: about 30 MB.
+BROADCAST_ROWS = 200_000
+#: Archives are read by at most this many tasks at a time.
+READERS = 20_000
 MANIFEST = "file string, records long, bytes long, sha256 string"
 RECORD = "page_id {id}, url string, record_type string, refers_to {id}, payload_digest string, payload_bytes long, payload binary"
 RECORD_IDS = uuid.uuid5(uuid.NAMESPACE_URL, "warc-record")
@@ -103,7 +108,9 @@ def write_archives(
         rows.where(F.col("size") >= MIN_REVISIT).groupBy("digest", "size")
         .agg(F.max("page_id").alias("leader"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     )
-    marked = rows.join(leaders, ["digest", "size"], "left").withColumn(
+    leaders = stored(leaders, "payload-leaders")
+    few = leaders.count() <= BROADCAST_ROWS  # else payloads are shuffled once more, by digest
+    marked = rows.join(F.broadcast(leaders) if few else leaders, ["digest", "size"], "left").withColumn(
         "is_revisit", F.col("leader").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("leader"))
     )
     lean = marked.withColumn("payload", F.when(~F.col("is_revisit"), F.col("payload")))
@@ -162,5 +169,5 @@ def read_archives(spark, folder: str, id_type: str = "long") -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    found = files.repartition("file").mapInPandas(read, RECORD.format(id="string"))
+    found = files.repartition(max(1, min(files.count(), READERS))).mapInPandas(read, RECORD.format(id="string"))
     return found.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")})
