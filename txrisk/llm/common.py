@@ -51,3 +51,9 @@ def slices(batch: pa.RecordBatch, values: pa.Array, max_bytes: int) -> Iterator[
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
             yield batch.slice(start, stop - start)
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: list[str], how: str, few_rows: int) -> DataFrame:
+    """Join a stored table, sent to every task if it has at most ``few_rows`` rows and
+    shuffled otherwise."""
+    return df.join(F.broadcast(lookup) if lookup.count() <= few_rows else lookup, on, how)

@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, decontamination, exact_dedup, quality, sharding, simhash, warc
+from txrisk.llm import bpe, decontamination, exact_dedup, quality, repeats, sharding, simhash, warc
 from txrisk.llm.common import table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 N_SHARDS = 16
 QUALITY_THRESHOLD = 0.3
+REPEAT_BYTES = 200
 
 
 def joined_hash(parts: Column) -> Column:
@@ -40,6 +41,17 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes or more that occur elsewhere too."""
+    docs = table(spark, tables_dir, "documents")
+    cut = repeats.remove_repeats(docs, "text", REPEAT_BYTES, carry=["doc_id"])
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select(
+        "row.doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def held_out(doc_id: Column, remainder: int) -> Column:
     """A fixed fifth of the documents."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == remainder
