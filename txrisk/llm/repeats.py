@@ -40,8 +40,8 @@ BASE = 0x100000001B3
 MAX_RUN = 4096
 SLICE_BYTES = 1 << 20
 RUNS = "key binary, start int, windows int, digit long, run long, minima int"
-#: Rows of lookup tables that may be sent to every task: digits, runs, and texts with spans.
-FEW_DIGITS, FEW_TEXTS = 1_000_000, 200_000
+#: The most texts with repeats whose spans are sent to every task, rather than texts to their spans.
+FEW_TEXTS = 200_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -157,20 +157,20 @@ def repeated_spans(
     of ``width`` bytes cover which also start elsewhere, as half-open ranges in order.
     """
     every = stored(all_runs(docs, text_col, width), "runs")
-    shared = stored(every.groupBy("digit").agg(F.sum("minima").alias("n")).where("n > 1").select("digit"), "digits")
-    found = stored(join_lookup(every, shared, ["digit"], "left_semi", FEW_DIGITS), "shared-runs")
+    shared = every.groupBy("digit").agg(F.sum("minima").alias("n")).where("n > 1")
+    found = stored(every.join(shared, "digit", "left_semi"), "shared-runs")
     where = F.struct("key", "start", "windows")
     classes = stored(
         found.groupBy("digit", "run").agg(F.count("*").alias("copies"), F.sum("minima").alias("minima"), F.min(where).alias("at")),
         "run-classes",
     )
     whole = classes.where("copies > 1").select("digit", "run")
-    covered = join_lookup(found, whole, ["digit", "run"], "left_semi", FEW_DIGITS)
+    covered = found.join(whole, ["digit", "run"], "left_semi")
     spans = covered.select("key", "start", (F.col("start") + F.col("windows") + width - 1).alias("stop"))
 
     groups = classes.groupBy("digit").agg(F.count("*").alias("members"), F.max(F.expr("copies = 1 and minima > 1")).alias("inner"))
-    open_groups = stored(groups.where("members > 1 or inner").select("digit", "members"), "open-groups")
-    todo = join_lookup(classes, open_groups, ["digit"], "inner", FEW_DIGITS).select("at.*", "digit", "run", "copies", "members")
+    open_groups = groups.where("members > 1 or inner").select("digit", "members")
+    todo = classes.join(open_groups, "digit").select("at.*", "digit", "run", "copies", "members")
     by_text = stored(todo.groupBy("key").agg(F.collect_list(F.struct("start", "windows", "digit", "run", "copies", "members")).alias("runs")), "open-runs")
     text = F.col(text_col).cast("binary")
     texts = docs.select(text_key(text).alias("key"), text.alias("text"))
