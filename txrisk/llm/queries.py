@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, decontamination, exact_dedup, quality, repeats, sharding, simhash, warc
+from txrisk.llm import bpe, decontamination, exact_dedup, language_model, personal_data, quality, repeats, sharding, simhash, warc
 from txrisk.llm.common import table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -116,3 +116,27 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a language model that has not seen the held-out fifth."""
+    docs = table(spark, tables_dir, "documents")
+    is_held_out = F.coalesce(held_out(F.col("doc_id"), 1), F.lit(False))
+    scored = language_model.score_texts(docs, "text", ~is_held_out, carry=["doc_id"])
+    return scored.select(
+        "row.doc_id", F.coalesce(held_out(F.col("row.doc_id"), 1), F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and network addresses, card and phone numbers."""
+    docs = table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, "text", carry=["doc_id"])
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    listed = lambda c: F.transform(c, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"]))
+    count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    return found.select(
+        "row.doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)],
+        joined_hash(listed("base")).alias("base_sha256"), F.concat_ws(",", listed("spans")).alias("spans"),
+    )
