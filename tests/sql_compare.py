@@ -57,11 +57,23 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(canon(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def close(x, y) -> bool:
+    """Equal, or numbers whose last compared digit was rounded to different sides."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(map(close, x, y))
+    return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=2e-9))
+
+
 def differences(spark_rows: list[tuple], sql_rows: list[tuple], limit: int = 5) -> list:
     """Rows present in one multiset and not the other (up to ``limit`` of each)."""
     from collections import Counter
 
     a, b = Counter(spark_rows), Counter(sql_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return [("spark", r) for r in sorted(only_a, key=_key)] + [("sql", r) for r in sorted(only_b, key=_key)]
+    only_a, only_b = [], list((b - a).elements())
+    for row in (a - b).elements():
+        match = next((i for i, other in enumerate(only_b) if close(row, other)), None)
+        if match is None:
+            only_a.append(row)
+        else:
+            only_b.pop(match)
+    return [("spark", r) for r in sorted(only_a, key=_key)[:limit]] + [("sql", r) for r in sorted(only_b, key=_key)[:limit]]

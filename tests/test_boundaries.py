@@ -143,3 +143,48 @@ def test_scorecard_decision_boundary(spark):
     staging = [r.prediction for r in score_batch(df, rule_scorecards()["staging"]).collect()]
     assert latest == [0.0, 1.0, 1.0]
     assert staging == [0.0, 1.0, 0.0]
+
+
+def test_requests_and_messages_take_only_what_they_should(spark):
+    """Bodies and times are made up; some are deliberately malformed."""
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tests.helpers import payment_body
+    from txrisk.functions import codec, time as tf
+
+    good = [payment_body(), payment_body(transaction_id="12345678901234567890"), payment_body(ts="2019-11-10T00:02:19.123456"),
+            payment_body(ts="2019-11-10T00:02:19+00:00"), payment_body(tx_amount=" 4.5 ")]
+    text = json.dumps(payment_body())
+    bad = [text + " x", text + text, text.replace('"', "'"), json.dumps(payment_body(tx_amount="12d")), json.dumps(payment_body(tx_amount="0x1p3"))]
+    rows = spark.createDataFrame([(json.dumps(b), True) for b in good] + [(b, False) for b in bad], "body string, ok boolean")
+    checked = codec.with_checked_request(rows, F.col("body"))
+    assert [(r.body, r._bad) for r in checked.collect() if (r._bad == []) != r.ok] == []
+    times = {"2019-11-10T00:02:19Z": True, "2019-11-10T00:02:19.000Z": True, "2019-11-10 00:02:19": True,
+             "2019-11-10T00:02:19": False, "2019-11-10T00:02:19+03": False, "2019-11-10 00:02:19\n": False}
+    parsed = spark.createDataFrame([(t,) for t in times], "t string").select("t", tf.parse_message_time("t").alias("ts"))
+    assert {r.t: r.ts is not None for r in parsed.collect()} == times
+
+
+def test_landed_amounts_and_quotes(spark, tmp_path):
+    """Lines are made up, with amounts that are not numbers and quotes within fields."""
+    from txrisk.sources import landing
+
+    lines = spark.createDataFrame([("f", 1, '1,2019-11-10 00:02:19,3,4,12d,5,6,0,0'), ("f", 2, '2,"say ""hi"", ok",3,4,4.25,5,6,0,0')], "file_name string, line_no long, line string")
+    rows = {r.line_no: r for r in landing.parse_lines(lines).collect()}
+    assert rows[1].tx_amount is None and rows[2].tx_amount == 4.25 and rows[2].tx_datetime == 'say "hi", ok'
+    (tmp_path / "in.csv").write_text('a,b\n" padded ","say ""hi"", ok"\n')
+    copy = landing.copy_header_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    assert [tuple(r) for r in copy.collect()] == [(" padded ", 'say "hi", ok')]
+
+
+def test_reloaded_file_without_rows_loses_its_earlier_rows(spark, tmp_path):
+    from txrisk.sources.ingest import RawStore
+
+    store, files = RawStore(spark, f"{tmp_path}/raw", f"{tmp_path}/manifest"), spark.createDataFrame([("f", 9, 1)], "name string, length long, run long")
+    line = "file_name string, line_no long, line string"
+    store.load(files, spark.createDataFrame([("f", 1, "1,2019-11-10 00:02:19,3,4,1.5,5,6,0,0")], line))
+    assert store.rows().count() == 1
+    assert store.load(files, spark.createDataFrame([("f", 1, "# now empty")], line)).first().n_rows == 0
+    assert store.rows().count() == 0

@@ -21,11 +21,43 @@ def test_period_read_prunes_day_directories(spark, data_dir):
     assert "PartitionFilters: [" in plan and "make_date" in plan
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, data_dir):
-    from txrisk.sources.tables import spread_small_input
-
-    folder = f"{data_dir}/sf0.001"
-    one_split = spark.read.parquet(f"{folder}/transactions.parquet").coalesce(1)
-    assert spread_small_input(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(many) is many
+def test_recent_days_and_split_periods_read_only_their_days(spark, data_dir):
+    features = stored_features(spark, f"{data_dir}/sf0.001")
+    for df in (selection.recent_period(features, 7), selection.temporal_split(features)):
+        filters = [x for x in _plan(df).splitlines() if "PartitionFilters: [" in x]
+        assert any("make_date" in x for x in filters)
+
+
+def test_changed_payments_reach_the_stored_features(spark, tmp_path):
+    from tests.helpers import raw_rows
+    from txrisk.plans import features
+
+    table = f"{tmp_path}/transactions.parquet"
+    raw_rows(spark, [(1, 100, 5, 17, 2.5, 0)]).write.parquet(table)
+    assert features.stored_features(spark, str(tmp_path)).count() == 1
+    raw_rows(spark, [(2, 200, 5, 17, 2.5, 0)]).write.mode("append").parquet(table)
+    assert features.stored_features(spark, str(tmp_path)).count() == 2
+
+
+def test_refresh_empties_days_without_rows_and_leaves_older_days(spark, tmp_path):
+    from tests.helpers import raw_rows
+    from txrisk.plans import features
+    from txrisk.sources import feature_store
+
+    day, path = 86400, f"{tmp_path}/features"
+    rows = [(n, n * day, 5, 17, 2.5, 0) for n in range(4)]
+    features.run_feature_job(raw_rows(spark, rows), path)
+    older = {str(p): p.stat().st_mtime_ns for p in (tmp_path / "features").glob("year=2019/month=8/day=22/*")}
+    features.refresh_from(raw_rows(spark, [rows[0], rows[1], rows[3]]), path, "2019-08-23")
+    assert sorted(r[0] for r in feature_store.scan_features(spark, path).select("transaction_id").collect()) == [0, 1, 3]
+    assert older and all(str(p) in older and p.stat().st_mtime_ns == older[str(p)] for p in (tmp_path / "features").glob("year=2019/month=8/day=22/*"))
+
+
+def test_feature_table_without_usable_rows_is_empty(spark, tmp_path):
+    from tests.helpers import raw_rows
+    from txrisk.plans import features
+    from txrisk.sources import feature_store
+
+    unusable = raw_rows(spark, [(1, 100, 5, 17, float("nan"), 0)])
+    features.run_feature_job(unusable, f"{tmp_path}/features")
+    assert feature_store.scan_features(spark, f"{tmp_path}/features").count() == 0

@@ -1,5 +1,7 @@
 """Rolling features against a brute-force loop, and independence from row order."""
 
+import math
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -29,7 +31,7 @@ def brute_force(rows):
         for n in (1, 7, 30):
             frame = [r for r in rows if r[1] == c and s - n * DAY <= r[0] <= s]
             rec[f"customer_id_nb_tx_{n}day_window"] = len(frame)
-            rec[f"customer_id_avg_amount_{n}day_window"] = round(sum(round(r[3] * 100) for r in frame)) / (100 * len(frame))
+            rec[f"customer_id_avg_amount_{n}day_window"] = sum(r[3] for r in frame) / len(frame)
             b = s // HOUR
             tf = [r for r in rows if r[2] == t and b - 168 - 24 * n <= r[0] // HOUR <= b - 169]
             rec[f"terminal_id_nb_tx_{n}day_window"] = len(tf)
@@ -58,7 +60,12 @@ def test_result_does_not_depend_on_row_order(spark):
     a = raw_rows(spark, rows)
     b = raw_rows(spark, list(reversed(rows))).repartition(5)
 
-    def key(r):
-        return tuple(sorted(r.asDict().items()))
+    for x, y in zip(*(sorted(feature_rows(t).collect(), key=lambda r: r.transaction_id) for t in (a, b)), strict=True):
+        for left, right in zip(x, y, strict=True):
+            assert math.isclose(left, right, rel_tol=1e-12) if isinstance(left, float) else left == right
+
 
-    assert sorted(feature_rows(a).collect(), key=key) == sorted(feature_rows(b).collect(), key=key)
+def test_amounts_are_averaged_as_they_are(spark):
+    rows = [(1, 100, 5, 17, 0.125, 0), (2, 200, 6, 17, float("inf"), 0), (3, 40 * DAY, 6, 17, 7.5, 0)]
+    got = {r.transaction_id: r.customer_id_avg_amount_30day_window for r in feature_rows(raw_rows(spark, rows)).collect()}
+    assert got == {1: 0.125, 2: float("inf"), 3: 7.5}

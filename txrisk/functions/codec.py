@@ -28,8 +28,10 @@ def as_text(c) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a valid JSON object (``{}`` included)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object (``{}`` included) and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.try_parse_json(text).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict, F.lit(False))
 
 
 def _finite(c: Column) -> Column:
@@ -109,12 +111,25 @@ def result_fields(name: str = "_res") -> list[Column]:
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS])
 
 
+# Decimal notation, and the names of the values that are not finite numbers.
+_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
+_NOT_FINITE = r"(?i)^\s*([-+]?inf(inity)?|[-+]?nan)\s*\z"
+
+
+def _lenient_double(s: Column) -> Column:
+    return F.when(s.rlike(_NUMBER) | s.rlike(_NOT_FINITE), F.trim(s).try_cast("double"))
+
+
+def _is_whole(s: Column) -> Column:
+    """Whether text is an integer or a whole float, of any size."""
+    d = F.when(s.rlike(_NUMBER), F.trim(s).try_cast("double"))
+    return s.rlike(r"^\s*[-+]?\d+\s*\z") | (_finite(d).isNotNull() & (d % 1 == 0))
+
+
 def _lenient_integer(s: Column) -> Column:
-    """Integers, whole floats and text of either; anything else is null."""
-    exact = F.when(s.rlike(r"^\s*[-+]?\d+\s*$"), F.trim(s).try_cast("long"))
-    d = s.try_cast("double")
-    whole = F.when(_finite(d).isNotNull() & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.cast("long"))
-    return F.coalesce(exact, whole)
+    """Integers, whole floats and text of either as a long; null for others and beyond 64 bits."""
+    exact = F.when(s.rlike(r"^\s*[-+]?\d+\s*\z"), F.trim(s).try_cast("long"))
+    return F.coalesce(exact, F.when(_is_whole(s), F.trim(s).try_cast("double").try_cast("long")))
 
 
 def with_checked_request(df: DataFrame, text: Column) -> DataFrame:
@@ -128,18 +143,20 @@ def with_checked_request(df: DataFrame, text: Column) -> DataFrame:
     for name in MESSAGE_FIELDS:
         s = F.col("_raw")[name]
         if name == "ts":
-            v = tf.parse_message_time(s)
+            v = tf.parse_request_time(s)
         elif name in DOUBLE_MESSAGE_FIELDS:
-            v = s.try_cast("double")
+            v = _lenient_double(s)
         else:
             v = _lenient_integer(s)
+            converted[f"_ok_{name}"] = _is_whole(s)
         converted[f"f_{name}"] = v
     checked = parsed.withColumns(converted)
-    bad = [F.when(F.col(f"f_{n}").isNull(), F.lit(n)) for n in MESSAGE_FIELDS]
+    is_ok = lambda n: F.coalesce(F.col(f"_ok_{n}"), F.lit(False)) if f"_ok_{n}" in converted else F.col(f"f_{n}").isNotNull()
+    bad = [F.when(~is_ok(n), F.lit(n)) for n in MESSAGE_FIELDS]
     bad_fields = F.when(F.col("_is_object"), F.array_sort(F.array_compact(F.array(*bad)))).otherwise(
         F.array(F.lit("body"))
     )
-    return checked.withColumn("_bad", bad_fields).drop("_raw")
+    return checked.withColumn("_bad", bad_fields).drop("_raw", *[c for c in converted if c.startswith("_ok_")])
 
 
 def features_complete(columns=MODEL_FEATURES) -> Column:

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 # Text form of a payment time in the landed files.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The exact shape that form must have: no padding, no other separators.
-DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-ISO_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSX", "yyyy-MM-dd'T'HH:mm:ssX", "yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss")
+DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# Payment messages carry UTC times with a closing Z, or the landed form.
+UTC_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
+# Scoring requests may carry any ISO-8601 time to the second.
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 
 def _col(c) -> Column:
@@ -27,7 +30,7 @@ def repair_hour_24(c, roll_date: bool = False) -> Column:
     """
     c = _col(c)
     is24 = F.substring(c, 12, 2) == F.lit("24")
-    fixed = F.concat(F.substring(c, 1, 11), F.lit("00"), F.substring(c, 14, 1 << 20))
+    fixed = F.concat(F.substring(c, 1, 11), F.lit("00"), F.substr(c, F.lit(14)))
     if roll_date:
         parsed = F.try_to_timestamp(fixed, F.lit(DATETIME_FORMAT))
         fixed = F.coalesce(F.date_format(parsed + F.expr("INTERVAL 1 DAY"), DATETIME_FORMAT), fixed)
@@ -46,10 +49,18 @@ def parse_timestamp(c) -> Column:
 
 
 def parse_message_time(c) -> Column:
-    """Message time: ISO-8601 with a zone or fraction, or the plain landed form."""
+    """Time of a payment message: ISO-8601 in UTC with a closing ``Z``, or the plain landed form."""
     c = _col(c)
-    options = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in ISO_FORMATS]
-    return F.coalesce(*options, parse_timestamp(c))
+    return F.when(c.rlike(UTC_SHAPE) | c.rlike(DATETIME_SHAPE), c.try_cast("timestamp"))
+
+
+def parse_request_time(c) -> Column:
+    """Time of a scoring request: ISO-8601, with or without fraction and zone."""
+    c = _col(c)
+    zoned = F.regexp_replace(c, r"([+-]\d{2}):?(\d{2})?\z", "$1:$2")
+    full = F.when(zoned.rlike(r"[+-]\d{2}:\z"), F.concat(zoned, F.lit("00"))).otherwise(zoned)
+    has_zone = c.rlike(r":\d{2}(\.\d+)?[+-]\d{2}(:?\d{2})?\z")
+    return F.when(c.rlike(ISO_SHAPE), F.when(has_zone, full).otherwise(c).try_cast("timestamp"))
 
 
 def epoch_seconds(ts) -> Column:

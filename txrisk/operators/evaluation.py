@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txrisk.operators.windows import amount_units
 
 
 def _is(c: str, v) -> Column:
@@ -134,32 +133,26 @@ def promotion_verdict(comparison: DataFrame, candidate: str = "latest", current:
     )
 
 
-def monthly_missed_fraud_loss(scored: DataFrame, cap: float = 500000.0, scale: int = 2) -> DataFrame:
-    """Per (year, month) of ts: amount and count of frauds predicted genuine, against the cap.
-
-    Amounts are summed in whole minor units, so the total is exact.
-    """
+def monthly_missed_fraud_loss(scored: DataFrame, cap: float = 500000.0) -> DataFrame:
+    """Per (year, month) of ts: amount and count of frauds predicted genuine, against the cap."""
     missed = _is("tx_fraud", 1) & _is("prediction", 0.0)
-    units = F.sum(F.when(missed, amount_units("tx_amount", scale)))
     agg = scored.groupBy(F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
-        F.coalesce(units, F.lit(0)).alias("_u"), F.count_if(missed).cast("long").alias("n_missed")
+        F.coalesce(F.sum(F.when(missed, F.col("tx_amount"))), F.lit(0.0)).alias("missed_amount"), F.count_if(missed).cast("long").alias("n_missed")
     )
-    amount = F.col("_u").cast("double") / F.lit(float(10**scale))
-    return agg.select("year", "month", amount.alias("missed_amount"), "n_missed", (amount > F.lit(cap)).alias("over_cap"))
+    return agg.select("year", "month", "missed_amount", "n_missed", (F.col("missed_amount") > F.lit(cap)).alias("over_cap"))
 
 
-def missed_fraud_by_scenario(scored: DataFrame, scale: int = 2) -> DataFrame:
-    """Per fraud scenario: frauds, frauds the model missed, and the missed amount (exact cents)."""
+def missed_fraud_by_scenario(scored: DataFrame) -> DataFrame:
+    """Per fraud scenario: frauds, frauds the model missed, and the missed amount."""
     fraud = _is("tx_fraud", 1)
     missed = fraud & _is("prediction", 0.0)
     agg = scored.where(fraud).groupBy("tx_fraud_scenario").agg(
         F.count(F.lit(1)).alias("frauds"),
         F.count_if(missed).cast("long").alias("missed"),
-        F.coalesce(F.sum(F.when(missed, amount_units("tx_amount", scale))), F.lit(0)).alias("_u"),
+        F.coalesce(F.sum(F.when(missed, F.col("tx_amount"))), F.lit(0.0)).alias("missed_amount"),
     )
     return agg.select(
-        "tx_fraud_scenario", "frauds", "missed",
-        (F.col("_u").cast("double") / F.lit(float(10**scale))).alias("missed_amount"),
+        "tx_fraud_scenario", "frauds", "missed", "missed_amount",
         _div(F.lit(100.0) * F.col("missed"), F.col("frauds")).alias("missed_pct"),
     )
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.ranking import global_position
+from txrisk.schemas import PARTITION_COLUMNS
 
 # Fixed periods of the training and validation jobs: (name, first day, last day).
 SPLIT_PERIODS = (
@@ -46,6 +49,10 @@ def time_range(df: DataFrame, start, end, whole_end_day: bool = False) -> DataFr
 
 def temporal_split(df: DataFrame, periods=SPLIT_PERIODS, name: str = "split") -> DataFrame:
     """Label rows with the period they fall in; rows outside every period are left out."""
+    if set(PARTITION_COLUMNS) <= set(df.columns):  # stored by day: read only the periods' days
+        day = F.make_date(*PARTITION_COLUMNS)
+        in_days = [day.between(F.lit(_date(start)), F.lit(_date(end))) for _, start, end in periods]
+        df = df.where(reduce(or_, in_days))
     label = None
     for period, start, end in periods:
         cond = in_period(start, end)
@@ -55,6 +62,10 @@ def temporal_split(df: DataFrame, periods=SPLIT_PERIODS, name: str = "split") ->
 
 def recent_period(df: DataFrame, days: int) -> DataFrame:
     """Rows with ts later than the table's greatest ts minus ``days`` days."""
+    if set(PARTITION_COLUMNS) <= set(df.columns):  # stored by day: leave out older days unread
+        day = F.make_date(*PARTITION_COLUMNS)
+        newest = df.agg(F.max(day)).first()[0]
+        df = df if newest is None else df.where(day >= F.lit(newest - dt.timedelta(days=days + 1)))
     latest = df.select(F.max("ts")).scalar()
     return df.where(F.col("ts") > latest - F.make_dt_interval(F.lit(days)))
 
@@ -72,12 +83,14 @@ def row_hash(df: DataFrame, seed: int) -> Column:
 def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
     """Keep each row with chance ``n / rows``, then cut to ``n``; repeatable for a seed.
 
-    The draw hashes the row's content, so it does not depend on partitioning. The cut
+    The draw hashes the row's content and, for exact copies, the copy's number, so it does
+    not depend on partitioning and each copy is drawn for itself. The cut
     keeps the rows with the smallest draws, a distributed top-k.
     """
     total = df.select(F.count(F.lit(1))).scalar()
-    u = row_hash(df, seed)
-    kept = df.withColumn("_u", u).where(F.col("_u") < F.lit(float(n)) / total.cast("double"))
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(df.columns[0]))
+    numbered = df.withColumn("_copy", copy)
+    kept = numbered.withColumn("_u", row_hash(numbered, seed)).drop("_copy").where(F.col("_u") < F.lit(float(n)) / total.cast("double"))
     return kept.orderBy("_u", *df.columns).limit(n).drop("_u")
 
 
@@ -93,7 +106,7 @@ def stratified_split(
         df.withColumn("_u", row_hash(df, seed)), [F.col(label), F.col("_u")] + [F.col(c) for c in df.columns]
     )
     sizes = ranked.groupBy(label).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_c"))
-    joined = ranked.join(F.broadcast(sizes), label)
+    joined = ranked.join(sizes, label)
     rank = F.col("position") - F.col("_first") + 1
     quota = F.round(F.col("_c") * F.lit(test_share))
     return joined.withColumn(name, F.when(rank <= quota, "test").otherwise("train")).drop(

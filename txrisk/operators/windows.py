@@ -5,18 +5,16 @@ pre-aggregated tables and joined back to the payments:
 
 * Customer features depend only on (customer, second). Spark re-adds a sliding
   RANGE frame each time it moves, and a busy customer's frame can be huge, so the
-  trailing sums are written as differences of running sums instead: whole days
-  before today come from a per-(customer, day) table, and the two partial days at
-  the frame's ends from running sums inside one (customer, day) partition. The
+  trailing sums are put together from running sums instead: whole days before today
+  come from a per-(customer, day) table, and the two partial days at the frame's ends
+  from running sums inside one (customer, day) partition. Sums are only added, never
+  subtracted, so one infinite or huge amount touches no frame but those it lies in. The
   partial day at the lower end is brought into today's partition as a copy shifted
   by N days. No task ever holds more than a few days of one customer's distinct
   seconds, however hot the customer.
 * Terminal features depend only on (terminal, hour bucket). The per-bucket counts
   hold at most one row per terminal and hour, so their windows stay small even
   for a terminal that carries a large share of all payments.
-
-Money is summed in whole minor units (cents by default) as longs, so sums are exact
-and independent of row order; means divide once at the end.
 """
 
 from __future__ import annotations
@@ -31,17 +29,11 @@ from txrisk.schemas import LABEL_DELAY_DAYS, TERMINAL_BUCKET_SECONDS, WINDOW_DAY
 DAY_SECONDS = 86400
 
 
-def amount_units(amount: str = "tx_amount", scale: int = 2) -> Column:
-    """Amount in whole minor units (``scale`` decimals) as a long."""
-    return F.round(F.col(amount) * F.lit(10**scale)).cast("long")
-
-
 def customer_spending_windows(
     clean: DataFrame,
     key: str = "customer_id",
     days=WINDOW_DAYS,
     amount: str = "tx_amount",
-    scale: int = 2,
 ) -> DataFrame:
     """Per (key, second): count and mean amount over ``[t - N days, t]``, both ends closed.
 
@@ -49,13 +41,10 @@ def customer_spending_windows(
     Returns ``key``, ``sec`` (epoch seconds) and two columns per window:
     ``{key}_nb_tx_{N}day_window`` and ``{key}_avg_amount_{N}day_window``.
     """
-    unit = 10**scale
-    base = clean.select(
-        F.col(key), tf.epoch_seconds("ts").alias("sec"), amount_units(amount, scale).alias("units")
-    )
+    base = clean.select(F.col(key), tf.epoch_seconds("ts").alias("sec"), F.col(amount).alias("amount"))
     per_sec = (
         base.groupBy(key, "sec")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("units").alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
         .withColumn("d", tf.floor_div(F.col("sec"), DAY_SECONDS))
     )
 
@@ -63,20 +52,20 @@ def customer_spending_windows(
     per_day = per_sec.groupBy(key, "d").agg(F.sum("n").alias("dn"), F.sum("s").alias("ds"))
     by_day = Window.partitionBy(key).orderBy("d")
     day_cols = []
-    for n in days:
-        frame = by_day.rangeBetween(-n, -1)
+    for n in (n for n in days if n > 1):
+        frame = by_day.rangeBetween(1 - n, -1)
         day_cols += [F.sum("dn").over(frame).alias(f"dn{n}"), F.sum("ds").over(frame).alias(f"ds{n}")]
     day_totals = per_day.select(key, "d", *day_cols)
 
     # Today's rows up to t (kind 0), and for each N the day N days back shifted onto today
-    # (kind N), kept when before t - N days. One generator makes all copies in a single pass.
+    # (kind N), counted from t - N days on. One generator makes all copies in a single pass.
     copies = F.explode(F.array(*[F.lit(k) for k in (0, *days)])).alias("kind")
     stacked = per_sec.select(key, "d", "sec", "n", "s", copies).withColumns(
         {"d": F.col("d") + F.col("kind"), "sec": F.col("sec") + F.col("kind") * F.lit(DAY_SECONDS)}
     )
     in_day = Window.partitionBy(key, "d").orderBy("sec")
     upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
-    before = in_day.rangeBetween(Window.unboundedPreceding, -1)
+    from_here = Window.partitionBy(key, "d").orderBy(F.desc("sec")).rangeBetween(Window.unboundedPreceding, 0)
     is_query = F.col("kind") == 0
     running = [
         F.sum(F.when(is_query, F.col("n"))).over(upto).alias("qn"),
@@ -85,20 +74,20 @@ def customer_spending_windows(
     for n in days:
         is_n = F.col("kind") == n
         running += [
-            F.sum(F.when(is_n, F.col("n"))).over(before).alias(f"cn{n}"),
-            F.sum(F.when(is_n, F.col("s"))).over(before).alias(f"cs{n}"),
+            F.sum(F.when(is_n, F.col("n"))).over(from_here).alias(f"cn{n}"),
+            F.sum(F.when(is_n, F.col("s"))).over(from_here).alias(f"cs{n}"),
         ]
     partial = stacked.select(key, "d", "sec", "kind", *running).where(is_query)
 
     joined = partial.join(day_totals, [key, "d"], "left")
     out = [F.col(key), F.col("sec")]
-    zero = F.lit(0)
     for n in days:
-        count = F.coalesce(F.col(f"dn{n}"), zero) + F.col("qn") - F.coalesce(F.col(f"cn{n}"), zero)
-        total = F.coalesce(F.col(f"ds{n}"), zero) + F.col("qs") - F.coalesce(F.col(f"cs{n}"), zero)
+        parts = lambda whole, first: [F.coalesce(F.col(c), F.lit(0)) for c in ([whole] if n > 1 else []) + [first]]
+        count = sum(parts(f"dn{n}", f"cn{n}"), F.col("qn"))
+        total = sum(parts(f"ds{n}", f"cs{n}"), F.col("qs"))
         out += [
             count.cast("long").alias(f"{key}_nb_tx_{n}day_window"),
-            (total.cast("double") / (count * F.lit(unit)).cast("double")).alias(f"{key}_avg_amount_{n}day_window"),
+            (total / count).alias(f"{key}_avg_amount_{n}day_window"),
         ]
     return joined.select(*out)
 

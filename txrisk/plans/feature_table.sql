@@ -18,7 +18,7 @@ WITH kept AS (
     FROM repaired
 ), r AS (
     SELECT *, epoch(ts)::BIGINT AS sec, floor(epoch(ts) / 3600)::BIGINT AS bucket,
-           round(tx_amount * 100)::BIGINT AS units
+           tx_amount AS units
     FROM parsed WHERE ts IS NOT NULL
 ), cust AS (
     SELECT *,
@@ -46,9 +46,9 @@ SELECT c.transaction_id, c.tx_datetime, c.customer_id, c.terminal_id, c.tx_amoun
        year(c.ts)::INTEGER AS year, month(c.ts)::INTEGER AS month, day(c.ts)::INTEGER AS day,
        CASE WHEN isodow(c.ts) >= 6 THEN 1 ELSE 0 END AS is_weekend,
        CASE WHEN hour(c.ts) <= 6 THEN 1 ELSE 0 END AS is_night,
-       c.c1 AS customer_id_nb_tx_1day_window, c.s1::DOUBLE / (c.c1 * 100) AS customer_id_avg_amount_1day_window,
-       c.c7 AS customer_id_nb_tx_7day_window, c.s7::DOUBLE / (c.c7 * 100) AS customer_id_avg_amount_7day_window,
-       c.c30 AS customer_id_nb_tx_30day_window, c.s30::DOUBLE / (c.c30 * 100) AS customer_id_avg_amount_30day_window,
+       c.c1 AS customer_id_nb_tx_1day_window, c.s1::DOUBLE / c.c1 AS customer_id_avg_amount_1day_window,
+       c.c7 AS customer_id_nb_tx_7day_window, c.s7::DOUBLE / c.c7 AS customer_id_avg_amount_7day_window,
+       c.c30 AS customer_id_nb_tx_30day_window, c.s30::DOUBLE / c.c30 AS customer_id_avg_amount_30day_window,
        t.n1 AS terminal_id_nb_tx_1day_window,
        CASE WHEN t.n1 > 0 THEN t.f1::DOUBLE / t.n1 ELSE 0.0 END AS terminal_id_risk_1day_window,
        t.n7 AS terminal_id_nb_tx_7day_window,

@@ -13,7 +13,7 @@ from txrisk.operators import quality, windows
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, LABEL_DELAY_DAYS, WINDOW_DAYS
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, table_version
 
 
 def feature_rows(raw: DataFrame, roll_date: bool = False) -> DataFrame:
@@ -75,27 +75,31 @@ def refresh_from(raw: DataFrame, path: str, start, days=WINDOW_DAYS, delay: int
     parsed = quality.with_parsed_time(quality.drop_incomplete(raw))
     recent = parsed.where(F.col("ts") >= F.lit(horizon)).drop("ts")
     rebuilt = feature_rows(recent).where(F.col("ts") >= F.lit(start_ts))
-    feature_store.write_partitioned(rebuilt, path, dynamic=True)
+    feature_store.replace_days(rebuilt, path, start)
     read_back = feature_store.scan_features(raw.sparkSession, path)
     return read_back.where(F.make_date("year", "month", "day") >= F.lit(start))
 
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
+
+
+def _build_key(spark: SparkSession, tables_dir: str) -> tuple:
+    return spark.sparkContext.applicationId, tables_dir, table_version(spark, tables_dir, "transactions")
 
 
 def register_stored(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Make ``path`` the stored feature table of ``tables_dir`` for this session."""
-    _BUILT[(spark.sparkContext.applicationId, tables_dir)] = path
+    _BUILT[_build_key(spark, tables_dir)] = path
 
 
 def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table of ``tables_dir``, built once per session and read from storage.
+    """The feature table of ``tables_dir``, built again when its payments change.
 
     Downstream jobs read it like the nightly table, so their period filters prune day
     directories.
     """
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = _build_key(spark, tables_dir)
     path = _BUILT.get(key)
     if path is None:
         path = new_location(spark, "features") + "/table"

@@ -60,6 +60,19 @@ FEATURE_TABLE_COLUMNS = (
 )
 PARTITION_COLUMNS = ["year", "month", "day"]
 
+
+def _stored_type(name: str) -> T.DataType:
+    if name in RAW_COLUMNS:
+        return RAW_SCHEMA[name].dataType
+    if name == "ts":
+        return T.TimestampType()
+    if "_nb_tx_" in name:
+        return T.LongType()
+    return T.DoubleType() if name.endswith("_window") else T.IntegerType()
+
+
+FEATURE_TABLE_SCHEMA = T.StructType([T.StructField(c, _stored_type(c)) for c in FEATURE_TABLE_COLUMNS])
+
 # The eighteen fields of a payment message or scoring request, in order.
 MESSAGE_FIELDS = ["transaction_id", "ts"] + MODEL_FEATURES + ["tx_fraud"]
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.schemas import FEATURE_TABLE_COLUMNS, PARTITION_COLUMNS
+from txrisk.schemas import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA, PARTITION_COLUMNS
 
 
 def _prepare_write(spark: SparkSession) -> None:
@@ -25,18 +25,14 @@ def write_partitioned(
 ) -> None:
     """Write one directory per day.
 
-    Rows are range-partitioned by day and time first, so each task writes one or two
-    day directories and files come out sorted by time; a busy day is split across
-    many tasks instead of landing in one, and a row id breaks ties so that even many
-    rows of one second spread over tasks. ``dynamic`` replaces only the days present
+    Rows are dealt out by day and sorted by time within files; a busy day is split across
+    tasks instead of landing in one. ``dynamic`` replaces only the days present
     in ``df``; otherwise the whole target is replaced.
     """
     _prepare_write(df.sparkSession)
-    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(
-        *PARTITION_COLUMNS, "ts", "_tie"
-    )
     writer = (
-        ranged.drop("_tie")
+        df.hint("rebalance", *PARTITION_COLUMNS)
+        .sortWithinPartitions(*PARTITION_COLUMNS, "ts")
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -52,8 +48,20 @@ def scan_features(spark: SparkSession, path: str, options: dict | None = None) -
     reader = spark.read
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.parquet(path)
-    return df.select(*FEATURE_TABLE_COLUMNS)
+    df = reader.schema(FEATURE_TABLE_SCHEMA).parquet(path)
+    return df.where(F.col("transaction_id").isNotNull()).select(*FEATURE_TABLE_COLUMNS)
+
+
+def replace_days(rebuilt: DataFrame, path: str, start: dt.date) -> None:
+    """Replace all stored days from ``start`` on with ``rebuilt``, also those it has no rows for.
+
+    A day is overwritten only if something is written to it, so each stored day gets one
+    row without an id, which readers leave out.
+    """
+    stored = rebuilt.sparkSession.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
+    days = stored.where(F.make_date(*PARTITION_COLUMNS) >= F.lit(start)).select(*PARTITION_COLUMNS).distinct()
+    empty = [F.col(f.name) if f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema]
+    write_partitioned(rebuilt.union(days.select(*empty)), path, dynamic=True)
 
 
 def _as_date(value) -> dt.date:

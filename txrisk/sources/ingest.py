@@ -60,7 +60,7 @@ class RawStore:
         """Everything loaded so far, in the parsed column order."""
         if not self._exists(self.path):
             return self.spark.createDataFrame([], RAW_STORE_SCHEMA).select(*PARSED_COLUMNS)
-        return self.spark.read.schema(RAW_STORE_SCHEMA).parquet(self.path).select(*PARSED_COLUMNS)
+        return self.spark.read.schema(RAW_STORE_SCHEMA).parquet(self.path).where("line_no is not null").select(*PARSED_COLUMNS)
 
     def _write(self, parsed: DataFrame) -> None:
         # Range-partitioned by file and line: a large file is written by many tasks, each
@@ -85,7 +85,9 @@ class RawStore:
         then record them. Returns per file its parsed row count."""
         chosen = files.select(F.col("name").alias("file_name"))
         parsed = parse_lines(lines.join(chosen, "file_name", "left_semi"))
-        self._write(parsed)
+        # A row without a line number per file: one that holds no rows now is overwritten too.
+        marks = [F.col(c) if c == "file_name" else F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in parsed.columns]
+        self._write(parsed.union(chosen.select(*marks)))
         self._record(files)
         counts = (
             self.rows().join(chosen, "file_name", "left_semi").groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -29,19 +29,13 @@ def stream_location(spark: SparkSession, tables_dir: str, name: str) -> dict:
     return {"path": tables_dir, "pathGlobFilter": f"{name}.parquet"}
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A small table written as one row group is read by a single task, which then does
-    all of the parsing alone. Such a scan is hash-partitioned over every core; a large
-    table already has more splits than cores and passes through untouched. Filters and
-    column pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[df[c] for c in df.columns[:2]])
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """The names, sizes and modification times of a table's files, on any Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listStatus(hpath)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -31,6 +31,7 @@ def read_topic(spark: SparkSession, topic: str | None, transport: str, options:
     reader = spark.readStream if stream else spark.read
     if transport == KAFKA:
         reader = reader.format("kafka").option("startingOffsets", "earliest").option("failOnDataLoss", "false")
+        reader = reader.option("includeHeaders", "true")
         if topic:
             reader = reader.option("subscribe", topic)
         for k, v in options.items():
