@@ -27,9 +27,9 @@ from txrisk.llm.common import slices
 #: How byte-level BPE cuts a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a worker, and the longest of them.
-CACHE_WORDS, CACHE_LENGTH = 400_000, 64
+CACHE_WORDS, CACHE_LENGTH = 120_000, 64
 #: Characters of new words that are merged together, and bytes of text encoded together.
-MERGE_BYTES, SLICE_BYTES = 1 << 20, 1 << 22
+MERGE_BYTES, SLICE_BYTES = 1 << 18, 1 << 20
 NO_PAIR = np.iinfo(np.int64).max
 
 

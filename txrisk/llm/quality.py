@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,14 +133,16 @@ def score_quality(docs: DataFrame, text_col: str, model: QualityModel, carry: li
     """``row, score`` for every row of ``docs``: the columns in ``carry`` (default: all) and the
     probability that the text is good."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), text.alias("text"))
+    row = F.struct(*(carry or ["*"])).alias("row")
+    inside = not carry or text_col in carry  # then the text need not be sent a second time
+    rows = docs.select(row) if inside else docs.select(row, F.col(text_col).alias("text"))
     schema = rows.select("row", F.lit(0.0).alias("score")).schema
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = shared.value.scorer()
         for batch in batches:
-            scores = pa.array([score(t.as_py()) for t in batch["text"]], pa.float64())
+            texts = pc.struct_field(batch["row"], text_col) if inside else batch["text"]
+            scores = pa.array([score((t.as_py() or "").encode()) for t in texts], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["row"], scores], ["row", "score"])
 
     return rows.mapInArrow(of_batches, schema)
