@@ -57,8 +57,14 @@ def test_standardized_features_have_zero_mean(spark, data_dir):
 
 def test_nightly_cycle_logs_training_and_validation(spark, data_dir):
     from txrisk.plans.nightly import nightly_cycle
+    from txrisk.session import new_location
+    from txrisk.sources.ingest import RawStore
 
-    rows = nightly_cycle(spark, f"{data_dir}/sf0.001").collect()
+    root = new_location(spark, "test-nights")
+    nights = [nightly_cycle(spark, f"{data_dir}/sf0.001", root).collect() for _ in range(2)]
+    loaded = RawStore(spark, f"{root}/raw", f"{root}/manifest").manifest_rows().orderBy("run").collect()
+    assert [r.run for r in loaded] == [1, 2] and loaded[0].name < loaded[1].name
+    rows = nights[1]
     assert {(r.experiment, r.metric) for r in rows} == {
         ("train", m) for m in ("ROC-train", "ROC-test", "Acc-train", "Acc-test")
     } | {("validate", m) for m in ("ROC-latest", "Acc-latest", "ROC-staging", "Acc-staging")}

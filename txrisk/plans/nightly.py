@@ -19,24 +19,27 @@ from txrisk.sources import feature_store, ingest
 from txrisk.sources.tables import read_table
 
 
-def nightly_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run one cycle and return its logged metrics (experiment, run, metric, value)."""
+def nightly_cycle(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run one cycle and return its logged metrics (experiment, run, metric, value).
+
+    ``root`` keeps the ingested files and the metrics log from night to night, so that each
+    night loads the next file; without it the cycle starts from an empty store. Features
+    and models go to a folder of their own for each run.
+    """
     use_utc(spark)
-    root = new_location(spark, "nightly")
+    root = root or new_location(spark, "nightly")
     run = uuid.uuid4().hex
+    night = f"{root}/runs/{run}"
     store = ingest.RawStore(spark, f"{root}/raw", f"{root}/manifest")
     ingest.ingest_next_file(
         store, read_table(spark, tables_dir, "file_listing"), read_table(spark, tables_dir, "landing_lines")
     )
     raw = read_table(spark, tables_dir, "transactions").unionByName(store.rows().select(*RAW_COLUMNS))
-    build = run_feature_job(raw, f"{root}/features", rejects_path=f"{root}/rejects")
+    build = run_feature_job(raw, f"{night}/features", rejects_path=f"{night}/rejects")
     features = feature_store.scan_features(spark, build.path)
-    model_store = models.ModelStore(f"{root}/models")
+    model_store = models.ModelStore(f"{night}/models")
     model_store.save(models.rule_scorecards()["staging"], "staging")
     log = f"{root}/run-metrics"
     model_jobs.training_job(spark, tables_dir, model_store, log, "train", features=features, run=run)
     model_jobs.validation_job(spark, tables_dir, model_store, log, "validate", features=features, run=run)
     return evaluation.read_run_metrics(spark, log, run=run)
-
-
-
