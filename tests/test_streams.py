@@ -77,3 +77,5 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir):
     batch = message_jobs.decode_result_messages(spark, folder)
     assert streamed.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    located = stream_jobs.stream_result_consumer(spark, "unused", options=message_jobs.topic_files(spark, folder))
+    assert located.exceptAll(batch).count() == 0 and batch.exceptAll(located).count() == 0

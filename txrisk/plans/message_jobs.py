@@ -86,25 +86,43 @@ def run_scoring_stream(
     source: DataFrame,
     model: PipelineModel,
     location: str,
+    transport: str = topics.FILES,
+    options: dict | None = None,
 ) -> DataFrame:
-    """Score a topic stream until it has no more input; return the published results decoded."""
+    """Score a topic stream until it has no more input; return the results topic decoded.
+
+    A broker is reached with ``options``; file results go to a folder under ``location``.
+    """
     results_path = f"{location}/results-topic"
+    sink = {"path": results_path} if transport == topics.FILES else options or {}
     query = scoring.start_scoring(
-        source, model, topics.FILES, {"path": results_path}, f"{location}/rejects", f"{location}/checkpoints",
+        source, model, transport, sink, f"{location}/rejects", f"{location}/checkpoints",
         available_now=True,
     )
     query.awaitTermination()
-    return scoring.read_scored_results(spark.read.parquet(results_path))
+    if transport == topics.FILES:
+        return scoring.read_scored_results(spark.read.parquet(results_path))
+    return scoring.read_scored_results(topics.read_topic(spark, messages.RESULTS_TOPIC, transport, sink))
 
 
-def stream_scoring_job(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
-    """Stream the payments topic from the earliest offset, score, publish; return the results."""
+def stream_scoring_job(
+    spark: SparkSession,
+    tables_dir: str,
+    model: PipelineModel | None = None,
+    transport: str = topics.FILES,
+    options: dict | None = None,
+) -> DataFrame:
+    """Stream the payments topic from the earliest offset, score, publish; return the results.
+
+    ``transport`` and its connection ``options`` say where the topics are, by default in the
+    message table of ``tables_dir``.
+    """
     use_utc(spark)
     model = model or models.rule_scorecards()["latest"]
     source = topics.read_topic(
-        spark, messages.PAYMENTS_TOPIC, topics.FILES, topic_files(spark, tables_dir), stream=True
+        spark, messages.PAYMENTS_TOPIC, transport, options or topic_files(spark, tables_dir), stream=True
     )
-    out = run_scoring_stream(spark, source, model, new_location(spark, "scoring-stream"))
+    out = run_scoring_stream(spark, source, model, new_location(spark, "scoring-stream"), transport, options)
     return out.select("partition", "offset", "transaction_id", "ts", "tx_fraud", "probability", "prediction")
 
 
