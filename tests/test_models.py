@@ -10,14 +10,13 @@ from txrisk.session import new_location
 
 
 def test_logistic_model_quality_and_roundtrip(spark, data_dir):
-    features = stored_features(spark, f"{data_dir}/sf0.01")
+    features = stored_features(spark, f"{data_dir}/sf0.1")
     model = models.train_logistic(selection.time_range(features, *TRAIN_PERIOD))
     test = selection.time_range(features, *TEST_PERIOD)
     scored = models.score_batch(test, model)
     frauds = test.where(F.col("tx_fraud") == 1).count()
     roc = evaluation.balanced_accuracy(scored).first().roc
-    if frauds >= 50:
-        assert roc >= 0.65
+    assert frauds >= 50 and roc >= 0.65
     store = models.ModelStore(new_location(spark, "test-models"))
     store.save(model, "latest")
     again = models.score_batch(test, store.load("latest"))
@@ -28,6 +27,22 @@ def test_logistic_model_quality_and_roundtrip(spark, data_dir):
     assert abs(hard - roc) < 1e-9
 
 
+def test_forest_quality_and_repeatable_scores(spark, data_dir):
+    features = stored_features(spark, f"{data_dir}/sf0.1")
+    train, test = (selection.time_range(features, *p) for p in (TRAIN_PERIOD, TEST_PERIOD))
+    first, again = (models.score_batch(test, models.train_forest(train, seed=7)) for _ in range(2))
+    assert evaluation.balanced_accuracy(first).first().roc >= 0.65
+    shown = [df.select("transaction_id", F.round("probability", 9)) for df in (first, again)]
+    assert shown[0].exceptAll(shown[1]).count() == 0
+
+
+def test_second_append_of_a_run_keeps_the_first(spark):
+    log = new_location(spark, "test-metrics")
+    for value in (0.5, 0.75):
+        evaluation.log_metrics(evaluation.metrics_table(spark, {"ROC": value}), log, "validate", "r1")
+    assert sorted(r.value for r in evaluation.read_run_metrics(spark, log, run="r1").collect()) == [0.5, 0.75]
+
+
 def test_auc_from_probability_matches_pair_count(spark):
     rows = [(0.1, 0), (0.4, 1), (0.4, 0), (0.35, 1), (0.8, 1), (0.2, 0), (0.4, 1)]
     df = spark.createDataFrame(rows, "probability double, tx_fraud int")

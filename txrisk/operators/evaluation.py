@@ -62,11 +62,10 @@ def fraud_recall(scored: DataFrame, label: str = "tx_fraud", prediction: str = "
     return agg.select("frauds", "hits", _div(F.lit(100.0) * F.col("hits"), F.col("frauds")).alias("recall_pct"))
 
 
-def acceptance_metrics(
-    scored: DataFrame, min_precision: float = 0.95, max_fp_share: float = 0.05, max_fn_share: float = 0.02
-) -> DataFrame:
-    """Business targets: precision at least 95%, false positives under 5% and false negatives
-    at most 2% of all rows."""
+def acceptance_of_counts(
+    min_precision: float = 0.95, max_fp_share: float = 0.05, max_fn_share: float = 0.02
+) -> list[Column]:
+    """The four counts, precision, shares of all rows and whether they meet the targets."""
     tp, fp, fn, n = F.col("tp"), F.col("fp"), F.col("fn"), F.col("n_rows")
     precision = _div(tp, tp + fp)
     fp_share, fn_share = _div(fp, n), _div(fn, n)
@@ -74,10 +73,18 @@ def acceptance_metrics(
         (precision >= F.lit(min_precision)) & (fp_share < F.lit(max_fp_share)) & (fn_share <= F.lit(max_fn_share)),
         F.lit(False),
     )
-    return confusion(scored).select(
-        "tp", "fp", "fn", "tn",
+    return [
+        *map(F.col, ("tp", "fp", "fn", "tn")),
         precision.alias("precision"), fp_share.alias("fp_share"), fn_share.alias("fn_share"), passes.alias("passes"),
-    )
+    ]
+
+
+def acceptance_metrics(
+    scored: DataFrame, min_precision: float = 0.95, max_fp_share: float = 0.05, max_fn_share: float = 0.02
+) -> DataFrame:
+    """Business targets: precision at least 95%, false positives under 5% and false negatives
+    at most 2% of all rows."""
+    return confusion(scored).select(*acceptance_of_counts(min_precision, max_fp_share, max_fn_share))
 
 
 def plain_accuracy(scored: DataFrame, label: str = "tx_fraud", prediction: str = "prediction") -> DataFrame:

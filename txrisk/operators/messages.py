@@ -33,14 +33,14 @@ def decode_transaction_messages(topic: DataFrame, name: str = PAYMENTS_TOPIC) ->
     return parsed.select("partition", "offset", *codec.message_fields())
 
 
-def decode_with_reason(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> DataFrame:
+def decode_with_reason(topic: DataFrame, name: str = PAYMENTS_TOPIC, carry: tuple = ()) -> DataFrame:
     """Decoded payment messages with their key text and ``reason``: null when scoreable,
     'bad_value' when the value is not a JSON object, else 'bad_feature' when a model input
-    is missing or NaN."""
+    is missing or NaN. ``carry`` adds columns of the topic."""
     msgs = topic.where(F.col("topic") == name)
     parsed = codec.with_parsed_message(msgs, codec.as_text("value"))
     decoded = parsed.select(
-        "partition", "offset", F.col("key").cast("string").alias("key"), "_is_object", *codec.message_fields()
+        "partition", "offset", F.col("key").cast("string").alias("key"), *carry, "_is_object", *codec.message_fields()
     )
     reason = (
         F.when(~F.col("_is_object"), F.lit("bad_value"))
@@ -56,6 +56,32 @@ def quarantine_bad_messages(topic: DataFrame, name: str = PAYMENTS_TOPIC) -> Dat
     )
 
 
+def reconcile(topic: DataFrame) -> DataFrame:
+    """Per key of either topic: messages sent and results, the first of each, and what became of it.
+
+    A payment is scored when a result has its key, lost when it could have been scored,
+    else rejected; results without a payment are unknown. Messages without a key are left out.
+    """
+    key, time = F.col("key").alias("id"), F.col("timestamp").alias("at")
+    sent = decode_with_reason(topic, carry=(key, time)).select("id", "at", F.lit(True).alias("is_sent"), F.col("reason").isNull().alias("scoreable"))
+    results = topic.where(F.col("topic") == RESULTS_TOPIC).select(key, time, F.lit(False), F.lit(False))
+    is_sent = F.col("is_sent")
+    by_key = sent.union(results).where("id is not null").groupBy("id").agg(
+        F.count_if(is_sent).alias("n_sent"), F.count_if(~is_sent).alias("n_results"),
+        F.min(F.when(is_sent, F.col("at"))).alias("first_sent"), F.min(F.when(~is_sent, F.col("at"))).alias("first_result"),
+        F.bool_or("scoreable").alias("scoreable"),
+    )
+    state = (
+        F.when(F.col("n_sent") == 0, "unknown").when(F.col("n_results") > 0, "scored")
+        .when(F.col("scoreable"), "lost").otherwise("rejected")
+    )
+    delay = (F.unix_micros("first_result") - F.unix_micros("first_sent")) / F.lit(1e6)
+    return by_key.select(
+        F.col("id").cast("string").alias("key"), "n_sent", "n_results", "first_sent", "first_result",
+        delay.alias("delay_seconds"), state.alias("state"),
+    )
+
+
 def encode_result_messages(scored: DataFrame) -> DataFrame:
     """Scored rows to result messages (key = id as text)."""
     return scored.select(

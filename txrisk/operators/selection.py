@@ -95,16 +95,17 @@ def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
 
 
 def stratified_split(
-    df: DataFrame, label: str = "tx_fraud", test_share: float = 0.3, seed: int = 1, name: str = "side"
+    df: DataFrame, label: str = "tx_fraud", test_share: float = 0.3, seed: int = 1, name: str = "side",
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Each row gets 'train' or 'test'; per label value with c rows, round(test_share * c) are 'test'.
 
     Rows are ranked within their label by a hash of their content, with an exact
     distributed rank, so the split is exact and repeatable whatever the input order.
+    Only the columns in ``keep`` (default all) and the label are sorted and returned.
     """
-    ranked = global_position(
-        df.withColumn("_u", row_hash(df, seed)), [F.col(label), F.col("_u")] + [F.col(c) for c in df.columns]
-    )
+    kept = [c for c in df.columns if keep is None or c in keep or c == label]
+    ranked = global_position(df.select(*kept, row_hash(df, seed).alias("_u")), [label, "_u", *kept])
     sizes = ranked.groupBy(label).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_c"))
     joined = ranked.join(sizes, label)
     rank = F.col("position") - F.col("_first") + 1

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions import time as tf
 from txrisk.operators import quality, windows
 from txrisk.plans.features import feature_rows, refresh_from, register_stored, run_feature_job, stored_features
+from txrisk.schemas import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store
+from txrisk.sources.landing import parse_lines, scan_lines
 from txrisk.sources.tables import read_table
 
 
@@ -123,6 +125,20 @@ def export_feature_table(
     return feature_store.scan_features(spark, target, options)
 
 
+def features_from_landed_files(spark: SparkSession, tables_dir: str, landing_dir: str) -> DataFrame:
+    """Feature rows of the payments in the text files of ``landing_dir``, with their file names.
+
+    The stored payments are the history behind the rolling features. All rows go to a new
+    feature table, those with an unreadable time to a folder beside it.
+    """
+    landed = parse_lines(scan_lines(spark, landing_dir)).drop("line_no")
+    raw = _raw(spark, tables_dir).unionByName(landed, allowMissingColumns=True)
+    location = new_location(spark, "landed-features")
+    build = run_feature_job(raw, f"{location}/table", rejects_path=f"{location}/rejects", carry=("file_name",))
+    stored = spark.read.schema(f"{FEATURE_TABLE_SCHEMA.toDDL()}, file_name string").parquet(build.path)
+    return stored.where("file_name is not null").select("file_name", *FEATURE_TABLE_COLUMNS)
+
+
 def all_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature rows computed lazily, without writing."""
     return feature_rows(_raw(spark, tables_dir))

@@ -16,11 +16,12 @@ from txrisk.sources import feature_store
 from txrisk.sources.tables import read_table, table_version
 
 
-def feature_rows(raw: DataFrame, roll_date: bool = False) -> DataFrame:
+def feature_rows(raw: DataFrame, roll_date: bool = False, carry: tuple = ()) -> DataFrame:
     """Lazily: clean, parse time, calendar flags, rolling customer spend, delayed terminal risk.
 
     Rows with a null or NaN are dropped and rows whose time does not parse are set
-    aside; the rest come out once each, repeats included, in the 27 feature columns.
+    aside; the rest come out once each, repeats included, in the 27 feature columns and
+    the columns of ``raw`` named in ``carry``.
     """
     clean, _ = quality.clean_transactions(raw, roll_date=roll_date)
     rows = clean.withColumns(
@@ -30,7 +31,7 @@ def feature_rows(raw: DataFrame, roll_date: bool = False) -> DataFrame:
             "is_night": tf.night_flag("ts"),
         }
     )
-    return windows.with_rolling_features(clean, rows=rows).select(*FEATURE_TABLE_COLUMNS)
+    return windows.with_rolling_features(clean, rows=rows).select(*FEATURE_TABLE_COLUMNS, *carry)
 
 
 @dataclass
@@ -43,7 +44,7 @@ class FeatureBuild:
     audit: dict = field(default_factory=dict)
 
 
-def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None) -> FeatureBuild:
+def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None, carry: tuple = ()) -> FeatureBuild:
     """Profile the raw rows, write the feature table by day replacing it, and set aside
     rows whose time does not parse.
 
@@ -56,7 +57,7 @@ def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None)
     if rejects_path:
         _, rejected = quality.clean_transactions(raw)
         rejected.write.mode("overwrite").parquet(rejects_path)
-    feature_store.write_partitioned(feature_rows(raw), path)
+    feature_store.write_partitioned(feature_rows(raw, carry=carry), path)
     audit = {k: stats.pop(k) for k in ("rows_in", "rows_kept", "rows_dropped", "rows_bad_time")}
     return FeatureBuild(path=path, rejects_path=rejects_path, profile=stats, audit=audit)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, models, selection
 from txrisk.plans.features import stored_features
@@ -180,6 +182,39 @@ def validation_job(
     return metrics
 
 
+def retraining_backtest(
+    spark: SparkSession, tables_dir: str, first_week: str = "2019-10-21", metrics_log: str | None = None
+) -> DataFrame:
+    """Replay weekly retraining: each week's own model against the first week's, on that week's rows.
+
+    A week's model learns from the payments of 30 to 8 days before it. Metrics are null for a
+    week whose train period has no rows. Each week's metrics go to the run-metrics log.
+    """
+    metrics_log = metrics_log or new_location(spark, "run-metrics")
+    features = stored_features(spark, tables_dir)
+    newest = features.agg(F.max("ts")).first()[0]
+    week, first, rows = dt.date.fromisoformat(first_week), None, []
+    while newest is not None and week <= newest.date():
+        train = selection.time_range(features, week - dt.timedelta(days=30), week - dt.timedelta(days=8))
+        test = selection.time_range(features, week, week + dt.timedelta(days=6), whole_end_day=True)
+        n_train, (n_test, n_fraud) = train.count(), test.agg(F.count("*"), F.count_if(F.col("tx_fraud") == 1)).first()
+        own = models.train_logistic(train) if n_train else None
+        first = own if week.isoformat() == first_week else first
+        if n_test:
+            scored = {name: models.score_batch(test, m) for name, m in (("own", own), ("first", first)) if m}
+            found = {r["model"]: (r["roc"], r["recall_pct"]) for r in evaluation.compare_models(scored).collect()} if scored else {}
+            metrics = [*found.get("own", (None, None)), *found.get("first", (None, None))]
+            rows.append((week, n_train, n_test, n_fraud, *metrics))
+            named = dict(zip(("ROC", "Acc", "ROC-first", "Acc-first"), metrics))
+            evaluation.log_metrics(evaluation.metrics_table(spark, named), metrics_log, "backtest", week.isoformat())
+        week += dt.timedelta(days=7)
+    return spark.createDataFrame(
+        rows,
+        "week_start date, n_train long, n_test long, n_fraud long, roc double, recall_pct double, "
+        "first_roc double, first_recall_pct double",
+    )
+
+
 def record_run_metrics(
     spark: SparkSession, tables_dir: str, experiment: str = "validate", run: str = "r1", metrics_log: str | None = None
 ) -> DataFrame:

@@ -406,3 +406,45 @@ REJECT_ALERT = over_validated(
 REQUESTS_BY_PATH_STATUS = over_validated(
     "SELECT path, status, count(*) AS n FROM validated WHERE status IS NOT NULL GROUP BY ALL"
 )
+
+THRESHOLD_CHOICE = over_features(
+    "SELECT *, coalesce(fp_share < 0.05, false) AND row_number() OVER (ORDER BY coalesce(fp_share < 0.05, false) DESC, "
+    "fn, threshold_pct DESC) = 1 AS chosen FROM (SELECT *, "
+    "coalesce(precision >= 0.95 AND fp_share < 0.05 AND fn_share <= 0.02, false) AS passes FROM ("
+    "SELECT threshold_pct, tp, fp, fn, tn, CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision, "
+    "CASE WHEN n > 0 THEN fp::DOUBLE / n END AS fp_share, CASE WHEN n > 0 THEN fn::DOUBLE / n END AS fn_share FROM ("
+    "SELECT t AS threshold_pct, count_if(tx_fraud = 1 AND probability > t / 100.0::DOUBLE) AS tp, "
+    "count_if(tx_fraud = 0 AND probability > t / 100.0::DOUBLE) AS fp, "
+    "count_if(tx_fraud = 1 AND probability <= t / 100.0::DOUBLE) AS fn, "
+    "count_if(tx_fraud = 0 AND probability <= t / 100.0::DOUBLE) AS tn, count(probability) AS n "
+    f"FROM range(100) AS r(t) LEFT JOIN ({scored()}) ON true GROUP BY t)))"
+)
+REVIEW_QUEUE = over_features(
+    "SELECT ts::DATE AS review_date, row_number() OVER (PARTITION BY ts::DATE ORDER BY abs(probability - 0.5), "
+    "transaction_id) AS position, transaction_id, ts, probability FROM ("
+    f"SELECT * FROM ({scored()}) QUALIFY row_number() OVER (PARTITION BY ts::DATE, transaction_id "
+    "ORDER BY abs(probability - 0.5), ts, probability) = 1) "
+    "QUALIFY position <= 100"
+)
+TERMINAL_RISK_BY_DAY = over_features(
+    "SELECT d.*, "
+    + ", ".join(
+        f"count(f.ts) FILTER (WHERE {w}) AS terminal_id_nb_tx_{n}day_window, "
+        f"coalesce(avg(f.tx_fraud) FILTER (WHERE {w}), 0.0) AS terminal_id_risk_{n}day_window"
+        for n in (1, 7, 30)
+        for w in [f"f.ts::DATE BETWEEN d.tx_date - {n + 7} AND d.tx_date - 8"]
+    )
+    + " FROM (SELECT terminal_id, ts::DATE AS tx_date, count(*) AS n_tx, sum(tx_fraud) AS n_fraud FROM features "
+    "GROUP BY ALL) d LEFT JOIN features f ON f.terminal_id = d.terminal_id AND f.ts::DATE BETWEEN d.tx_date - 37 "
+    "AND d.tx_date - 8 GROUP BY ALL"
+)
+SCORING_RECONCILIATION = (
+    f"WITH rejected AS ({QUARANTINE_BAD_MESSAGES}), k AS (SELECT decode(m.key) AS key, m.topic = 'transactions' AS sent, "
+    "m.timestamp AS seen, r.reason IS NULL AS good FROM messages m LEFT JOIN rejected r ON m.topic = 'transactions' AND "
+    "r.partition = m.partition AND r.offset = m.offset WHERE m.key IS NOT NULL AND m.topic IN ('transactions', 'results')) "
+    "SELECT key, count_if(sent) AS n_sent, count_if(NOT sent) AS n_results, min(seen) FILTER (WHERE sent) AS first_sent, "
+    "min(seen) FILTER (WHERE NOT sent) AS first_result, "
+    "(epoch_us(min(seen) FILTER (WHERE NOT sent)) - epoch_us(min(seen) FILTER (WHERE sent))) / 1e6 AS delay_seconds, "
+    "CASE WHEN count_if(sent) = 0 THEN 'unknown' WHEN count_if(NOT sent) > 0 THEN 'scored' "
+    "WHEN count_if(sent AND good) > 0 THEN 'lost' ELSE 'rejected' END AS state FROM k GROUP BY key"
+)

@@ -59,7 +59,7 @@ def sample_transactions(
 
 def stratified_split(spark: SparkSession, tables_dir: str, test_share: float = 0.3, seed: int = 1) -> DataFrame:
     """Feature rows split 70/30 into train and test with equal fraud shares."""
-    split = selection.stratified_split(stored_features(spark, tables_dir), test_share=test_share, seed=seed)
+    split = selection.stratified_split(stored_features(spark, tables_dir), test_share=test_share, seed=seed, keep=["transaction_id"])
     return split.select("transaction_id", "tx_fraud", "side")
 
 

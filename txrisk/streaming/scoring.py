@@ -119,3 +119,23 @@ def start_debug_sink(results: DataFrame, output_format: str = "console", query_n
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def start_printing(source: DataFrame, model: PipelineModel, printed_path: str, checkpoint: str) -> StreamingQuery:
+    """Print every scored result of each micro-batch, and keep what was printed.
+
+    Rows are fetched for printing one partition at a time. Runs until the input is drained.
+    """
+
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        path = f"{printed_path}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        for row in batch.sparkSession.read.schema(batch.schema).parquet(path).toLocalIterator():
+            print(*row, sep=", ")
+
+    shown = score_messages(source, model)[0].select(
+        "transaction_id", "ts", "tx_fraud", models.probability_pair("probability").alias("probability"), "prediction"
+    )
+    writer = shown.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
