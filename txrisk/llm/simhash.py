@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.common import keep_matching, stored
+from txrisk.llm.common import stored
 from txrisk.llm.components import components
 
 SEED = 42
@@ -177,7 +177,14 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group of near duplicates."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    winners = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id", F.lit(0).alias("key"))
-    return keep_matching(docs, id_col, F.lit(0), winners)
+    """The rows of ``docs`` with one row left of each group of near duplicates.
+
+    The row with the smallest id stays, null ids last; of rows that share an id, the one whose
+    text has the smallest hash. Rows are told apart by their place, so ids need not be unique.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "documents")
+    given, text = F.col("row")[id_col], F.col("row")[text_col]
+    rank = F.struct(given.isNull().alias("no_id"), given.alias("given"), F.xxhash64(text).alias("digest"), "place")
+    groups = near_duplicates(rows.select(rank.alias("rank"), text.alias("text")), "rank", "text", shingle_words, max_bits)
+    winners = groups.where("id.place = component_id.place").select("id.place")
+    return rows.join(winners, "place", "left_semi").select("row.*")
