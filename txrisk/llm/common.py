@@ -57,3 +57,24 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: list[str], how: str, few_r
     """Join a stored table, sent to every task if it has at most ``few_rows`` rows and
     shuffled otherwise."""
     return df.join(F.broadcast(lookup) if lookup.count() <= few_rows else lookup, on, how)
+
+
+def split_words(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of space-separated ``data``, in lists that cover about ``size`` bytes each."""
+    start = 0
+    while start < len(data):
+        stop = data.find(b" ", start + size)
+        stop = len(data) if stop < 0 else stop
+        yield data[start:stop].split()
+        start = stop
+
+
+def in_block_pairs(df: DataFrame, block: Column, n_blocks: Column) -> DataFrame:
+    """Each row once for every pair of blocks that its own ``block`` (from 0) is part of.
+
+    Adds ``block`` and the pair as ``lo`` and ``hi``. Rows of two blocks meet in one pair only,
+    rows of the same block where ``lo`` equals ``hi``.
+    """
+    other = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other")
+    rows = df.withColumn("block", block).select("*", other)
+    return rows.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")}).drop("other")

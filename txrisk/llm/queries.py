@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import bpe, decontamination, exact_dedup, language_model, personal_data, quality, repeats, sharding, simhash, warc
+from txrisk.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_model,
+    personal_data,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    source_audit,
+    url_filter,
+    warc,
+)
 from txrisk.llm.common import table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -140,3 +153,21 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)],
         joined_hash(listed("base")).alias("base_sha256"), F.concat_ws(",", listed("spans")).alias("spans"),
     )
+
+
+#: Hosts and paths that the archive takes or leaves whatever their words.
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page by its URL: by rules first, by a vocabulary of URL words else."""
+    judged = url_filter.judge_urls(table(spark, tables_dir, "pages"), "url", URL_RULES, carry=["page_id"])
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.audit_sources(table(spark, tables_dir, "documents"), "lang", "source", "text")
