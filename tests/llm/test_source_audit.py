@@ -46,7 +46,7 @@ def docs(spark):
     return spark.createDataFrame(rows, "lang string, source string, text string, digest int").repartition(3)
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.pmod(F.xxhash64(term), F.lit(9)), lambda term: F.lit(1).cast("long")])
+@pytest.mark.parametrize("digest", [source_audit.digest_of, lambda term: 2**64 - 9 + source_audit.digest_of(term) % 9, lambda term: 1])
 def test_equals_plain_sums_also_where_digests_collide(docs, digest):
     found = source_audit.audit_sources(docs, "lang", "source", "text", min_docs=8, top=4, digest=digest).collect()
     assert len(found) == len(set(found))

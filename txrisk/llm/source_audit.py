@@ -1,11 +1,11 @@
 """Audit of how the sources of a language differ in their use of words.
 
-Strings are read late. Tasks count terms and write the counts to the shared folder without a
-shuffle, each with its term and a 64-bit digest of it. From there on only digests and counts
-are read and shuffled; the column with the terms is read again just for the digests that are
-kept, to find the smallest and the largest term of each. Where these differ, several terms
-share the digest and are counted again by the term itself. Only rows of the result get their
-text back.
+Strings are read late. The first pass over the texts passes on only a 64-bit digest of each
+term and the number of documents that hold it, which is enough to choose the terms to keep.
+The second pass counts the kept terms by source and stores their text beside the digests; from
+there on digests are shuffled, and of the text only the smallest and the largest term of each
+digest. Where these differ, several terms share the digest and are told apart by their text.
+Only rows of the result get their text back.
 
 The share ``p`` of a term in a group is ``1 + floor(10^9 * (count + smoothing) / (N + smoothing * V))``,
 with ``N`` occurrences of the ``V`` kept terms in the group. All arithmetic is on whole numbers.
@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,70 +33,102 @@ from txrisk.llm.common import in_block_pairs, split_words, stored
 LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 #: Different terms that a task counts before it passes them on.
 HELD_TERMS = 400_000
+#: Bits of the map that tells tasks which digests to keep, and so a bound on its size.
+MAP_BITS = 1 << 26
 #: Shares of one block of terms, and sources of one block of sources.
 CELLS, SOURCES = 500_000, 500
 SCALE = 1_000_000_000
 
+Digest = Callable[[bytes], int]
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, n_docs`` from ``lang, source, text``: counts of each task, a term
-    and group in one or more rows."""
+
+def digest_of(term: bytes) -> int:
+    return xxhash.xxh64_intdigest(term, 42)
+
+
+def count_terms(
+    docs: DataFrame, by: list[str], digest: Digest, in_docs: bool = False, kept: DataFrame | None = None
+) -> DataFrame:
+    """``digest, n`` and the columns ``by``: how often each term occurs, or in how many documents.
+
+    With ``kept``, a table of digests, most other terms are left out, and ``term`` is added.
+    Each task counts for itself, a term and group in one or more rows.
+    """
+    kept_bits = docs.sparkSession.sparkContext.broadcast(bit_map(kept)) if kept is not None else None
+    columns = [*by, "digest", "n"] + (["term"] if kept_bits else [])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[tuple, Counter] = defaultdict(Counter)
-        in_docs: dict[tuple, Counter] = defaultdict(Counter)
         held = 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                counts, seen = total[lang, source], set()
+            for group, text in zip(zip(*(batch[c].to_pylist() for c in by)), batch["text"]):
+                counts, seen = total[group], set()
                 before = len(counts)
                 for words in split_words(text.as_py().translate(LETTERS)):
-                    counts.update(words)
-                    seen.update(words)
-                in_docs[lang, source].update(seen)
+                    (seen if in_docs else counts).update(words)
+                counts.update(seen)
                 held += len(counts) - before
                 if held > HELD_TERMS:
-                    yield from tables(total, in_docs)
+                    yield from tables(total)
                     held = 0
-        yield from tables(total, in_docs)
-
-    def tables(total: dict, in_docs: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in total.items():
-            group = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
-            terms = pa.array(counts, pa.binary()).cast(pa.string())
-            n_docs = pa.array([in_docs[lang, source][term] for term in counts], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*group, terms, pa.array(counts.values(), pa.int64()), n_docs], ["lang", "source", "term", "n", "n_docs"]
-            )
+        yield from tables(total)
+
+    def tables(total: dict) -> Iterator[pa.RecordBatch]:
+        for group, counts in total.items():
+            digests = np.fromiter(map(digest, counts), np.uint64, len(counts))
+            n = np.fromiter(counts.values(), np.int64, len(counts))
+            terms = []
+            if kept_bits:
+                place = digests % np.uint64(MAP_BITS)
+                at = np.flatnonzero(kept_bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                listed = list(counts)
+                digests, n, terms = digests[at], n[at], [pa.array([listed[i] for i in at], pa.binary()).cast(pa.string())]
+            names = [pa.array([name] * len(n), pa.string()) for name in group]
+            yield pa.RecordBatch.from_arrays([*names, pa.array(digests.view(np.int64)), pa.array(n), *terms], columns)
         total.clear()
-        in_docs.clear()
 
-    texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(of_batches, "lang string, source string, term string, n long, n_docs long")
+    types = {"digest": "long", "n": "long"}
+    texts = docs.select(*by, F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(of_batches, ", ".join(f"{c} {types.get(c, 'string')}" for c in columns))
 
 
-def kept_terms(docs: DataFrame, min_docs: int, digest: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
+def bit_map(digests: DataFrame) -> np.ndarray:
+    """A map of ``MAP_BITS`` bits in which the bit of every digest is set, whatever their number."""
+    # Spark numbers the bits of a map from 1.
+    places = digests.select((F.col("digest").bitwiseAND(MAP_BITS - 1) + 1).alias("place"))
+    pieces = places.groupBy(F.bitmap_bucket_number("place").alias("piece")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    whole = np.zeros(MAP_BITS // 8, np.uint8)
+    for piece, bits in pieces.toLocalIterator():
+        start = (piece - 1) * len(bits)
+        whole[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
+    return whole
+
+
+def kept_terms(docs: DataFrame, min_docs: int, digest: Digest) -> tuple[DataFrame, DataFrame]:
     """(counts, names): ``lang, source, digest, split, n`` of the terms that occur in ``min_docs``
     documents of their language, and ``digest, term`` of the digests that one term has.
 
     ``split`` is null, or the term itself where several terms share the digest.
     """
-    parts = stored(count_terms(docs).withColumn("digest", digest("term")), "term-counts")
-    sums = [F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")]
-    frequent = lambda counts, *key: (
-        counts.groupBy("lang", *key).agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("lang", *key)
-    )
-    by_digest = stored(parts.groupBy("lang", "source", "digest").agg(*sums), "digest-counts")
-    kept = stored(frequent(by_digest, "digest"), "kept-digests")
-    names = parts.select("digest", "term").join(kept.select("digest").distinct(), "digest", "left_semi")
-    names = stored(names.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-terms")
+
+    def frequent(counts: DataFrame, *key: str) -> DataFrame:
+        return counts.groupBy("lang", *key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("lang", *key)
+
+    kept = stored(frequent(count_terms(docs, ["lang"], digest, in_docs=True), "digest"), "kept-digests")
+    parts = stored(count_terms(docs, ["lang", "source"], digest, kept=kept), "term-counts")
+    names = stored(parts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-terms")
     shared = names.where("term <> last").select("digest")
-    alone = by_digest.join(kept, ["lang", "digest"], "left_semi").join(shared, "digest", "left_anti")
-    by_term = parts.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", "term").agg(*sums)
-    by_term = by_term.join(frequent(by_term, "digest", "term"), ["lang", "digest", "term"], "left_semi")
-    counts = alone.select("lang", "source", "digest", F.lit(None).cast("string").alias("split"), "n").unionByName(
-        by_term.select("lang", "source", "digest", F.col("term").alias("split"), "n")
-    )
+    alone = parts.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n")).join(kept, ["lang", "digest"], "left_semi")
+    counts = alone.select("lang", "source", "digest", F.lit(None).cast("string").alias("split"), "n")
+    if not shared.isEmpty():
+        in_docs = count_terms(docs, ["lang"], digest, in_docs=True, kept=shared)
+        terms = frequent(in_docs, "digest", "term").join(shared, "digest", "left_semi")
+        split = parts.join(terms, ["lang", "digest", "term"], "left_semi").groupBy("lang", "source", "digest", "term")
+        counts = counts.join(shared, "digest", "left_anti").unionByName(
+            split.agg(F.sum("n").alias("n")).select("lang", "source", "digest", F.col("term").alias("split"), "n")
+        )
     return stored(counts, "kept-counts"), names.where("term = last").select("digest", "term")
 
 
@@ -169,7 +202,7 @@ def divergent_terms(counts: DataFrame, names: DataFrame, top: int) -> DataFrame:
 
 def audit_sources(
     docs: DataFrame, lang_col: str, source_col: str, text_col: str, min_docs: int = 30, smoothing: int = 5, top: int = 50,
-    digest: Callable[[str], Column] = F.xxhash64,
+    digest: Digest = digest_of,
 ) -> DataFrame:
     """``lang, source, part, item, value, rank``, ranks from 1 in each group and part.
 
