@@ -31,6 +31,14 @@ def complete_condition(df: DataFrame, columns=None) -> Column:
     return cond
 
 
+def bad_fields(df: DataFrame) -> Column:
+    """Names of the raw columns for which the feature job would drop or set aside a row: null or
+    NaN ones, and a time that is not valid after its repair."""
+    bad_time = tf.parse_timestamp(tf.repair_hour_24("tx_datetime")).isNull()
+    fault = lambda c: _missing(df, c) | bad_time if c == "tx_datetime" else _missing(df, c)
+    return F.filter(F.array(*[F.when(fault(c), F.lit(c)) for c in RAW_COLUMNS]), lambda c: c.isNotNull())
+
+
 def drop_incomplete(df: DataFrame, columns=None) -> DataFrame:
     """Rows without a null or NaN in any of ``columns`` (default: the nine raw ones)."""
     return df.where(complete_condition(df, columns))
@@ -95,6 +103,12 @@ def derive_time_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Rows that carry ``ts`` with their calendar parts and weekend and night flags."""
+    flags = {"is_weekend": tf.weekend_flag("ts"), "is_night": tf.night_flag("ts")}
+    return rows.withColumns({**tf.calendar_columns("ts"), **flags})
+
+
 def clean_transactions(raw: DataFrame, roll_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into usable rows and rows set aside for an unreadable time.
 

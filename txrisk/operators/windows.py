@@ -41,12 +41,28 @@ def customer_spending_windows(
     Returns ``key``, ``sec`` (epoch seconds) and two columns per window:
     ``{key}_nb_tx_{N}day_window`` and ``{key}_avg_amount_{N}day_window``.
     """
+    return spending_of_seconds(customer_second_totals(clean, key, amount), key, days)
+
+
+def customer_second_totals(clean: DataFrame, key: str = "customer_id", amount: str = "tx_amount") -> DataFrame:
+    """Payments and their sum per (key, second): the pre-aggregate behind the spending windows."""
     base = clean.select(F.col(key), tf.epoch_seconds("ts").alias("sec"), F.col(amount).alias("amount"))
-    per_sec = (
-        base.groupBy(key, "sec")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
-        .withColumn("d", tf.floor_div(F.col("sec"), DAY_SECONDS))
-    )
+    return base.groupBy(key, "sec").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+
+
+def epoch_day(sec: str = "sec") -> Column:
+    return tf.floor_div(F.col(sec), DAY_SECONDS)
+
+
+def spending_of_seconds(
+    totals: DataFrame, key: str = "customer_id", days=WINDOW_DAYS, asked: DataFrame | None = None
+) -> DataFrame:
+    """:func:`customer_spending_windows` from the totals of :func:`customer_second_totals`.
+
+    ``asked`` limits the result to some days of some keys (columns ``key`` and ``d``, the epoch
+    day); the totals of the days before still count in their windows.
+    """
+    per_sec = totals.withColumn("d", epoch_day())
 
     # Whole days strictly between the frame's two partial days.
     per_day = per_sec.groupBy(key, "d").agg(F.sum("n").alias("dn"), F.sum("s").alias("ds"))
@@ -63,6 +79,8 @@ def customer_spending_windows(
     stacked = per_sec.select(key, "d", "sec", "n", "s", copies).withColumns(
         {"d": F.col("d") + F.col("kind"), "sec": F.col("sec") + F.col("kind") * F.lit(DAY_SECONDS)}
     )
+    if asked is not None:
+        stacked = stacked.join(asked, [key, "d"], "left_semi")
     in_day = Window.partitionBy(key, "d").orderBy("sec")
     upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
     from_here = Window.partitionBy(key, "d").orderBy(F.desc("sec")).rangeBetween(Window.unboundedPreceding, 0)
@@ -177,16 +195,23 @@ def with_rolling_features(
     The features are computed from ``clean``; they are joined onto ``rows`` (default
     ``clean``), which must hold the same rows, for example with extra columns added.
     """
-    customer = customer_spending_windows(clean, key=customer_key, days=days).withColumnRenamed("sec", "_sec")
+    customer = customer_spending_windows(clean, key=customer_key, days=days)
     terminal = terminal_delayed_risk(
         terminal_hour_counts(clean, key=terminal_key, bucket_seconds=bucket_seconds),
         key=terminal_key,
         delay=delay,
         days=days,
         bucket_seconds=bucket_seconds,
-    ).withColumnRenamed("bucket", "_bucket")
-    keyed = (clean if rows is None else rows).withColumns(
-        {"_sec": tf.epoch_seconds("ts"), "_bucket": tf.time_bucket("ts", bucket_seconds)}
     )
+    return join_rolling_features(clean if rows is None else rows, customer, terminal, customer_key, terminal_key, bucket_seconds)
+
+
+def join_rolling_features(
+    rows: DataFrame, customer: DataFrame, terminal: DataFrame, customer_key: str = "customer_id",
+    terminal_key: str = "terminal_id", bucket_seconds: int = TERMINAL_BUCKET_SECONDS,
+) -> DataFrame:
+    """``rows`` with the features of their customer's second and their terminal's time bucket."""
+    customer, terminal = customer.withColumnRenamed("sec", "_sec"), terminal.withColumnRenamed("bucket", "_bucket")
+    keyed = rows.withColumns({"_sec": tf.epoch_seconds("ts"), "_bucket": tf.time_bucket("ts", bucket_seconds)})
     joined = keyed.join(customer, [customer_key, "_sec"]).join(terminal, [terminal_key, "_bucket"])
     return joined.drop("_sec", "_bucket")

@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions import time as tf
 from txrisk.operators import quality, windows
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, LABEL_DELAY_DAYS, WINDOW_DAYS
 from txrisk.session import new_location, use_utc
@@ -24,14 +23,7 @@ def feature_rows(raw: DataFrame, roll_date: bool = False, carry: tuple = ()) ->
     the columns of ``raw`` named in ``carry``.
     """
     clean, _ = quality.clean_transactions(raw, roll_date=roll_date)
-    rows = clean.withColumns(
-        {
-            **tf.calendar_columns("ts"),
-            "is_weekend": tf.weekend_flag("ts"),
-            "is_night": tf.night_flag("ts"),
-        }
-    )
-    return windows.with_rolling_features(clean, rows=rows).select(*FEATURE_TABLE_COLUMNS, *carry)
+    return windows.with_rolling_features(clean, rows=quality.with_calendar(clean)).select(*FEATURE_TABLE_COLUMNS, *carry)
 
 
 @dataclass

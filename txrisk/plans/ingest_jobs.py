@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txrisk.operators import quality
 from txrisk.session import new_location, use_utc
 from txrisk.sources import ingest, landing
 from txrisk.sources import listing as ls
@@ -54,3 +56,17 @@ def ingest_until_caught_up(spark: SparkSession, tables_dir: str, store: ingest.R
     """Ingest pending files one per run until none is pending; one row per run."""
     listing, lines = _inputs(spark, tables_dir)
     return ingest.ingest_until_caught_up(store or new_raw_store(spark), listing, lines)
+
+
+def load_landed_text(spark: SparkSession, landing_dir: str, store: ingest.RawStore | None = None) -> DataFrame:
+    """Load the text files of ``landing_dir`` that are new or have changed into a raw store.
+
+    Returns the lines of the folder that the feature job cannot use, with the fields at fault.
+    """
+    use_utc(spark)
+    lines = landing.numbered_lines(spark, landing_dir)
+    files = ls.file_manifest(spark, landing_dir).withColumn("store", F.lit("landing"))
+    ingest.ingest_backfill(store or new_raw_store(spark), files, lines)
+    parsed = landing.parse_lines(lines, carry=("file_name", "line_no", "line"))
+    judged = parsed.select("file_name", "line_no", "line", quality.bad_fields(parsed).alias("bad_fields"))
+    return judged.where(F.size("bad_fields") > 0)

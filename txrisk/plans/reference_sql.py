@@ -278,6 +278,17 @@ PARSE_LANDING_LINES = (
     f"{_int_field(9, 'INTEGER')} AS tx_fraud_scenario FROM l"
 )
 
+_FAULTS = ", ".join(
+    f"CASE WHEN {c} IS NULL{extra} THEN '{c}' END"
+    for c, extra in ((c, {
+        "tx_amount": " OR isnan(tx_amount)", "tx_datetime": f" OR ({parsed_time(f'({REPAIRED_TIME})')}) IS NULL"
+    }.get(c, "")) for c in RAW_COLUMNS_SQL.split(", "))
+)
+UNUSABLE_LINES = (
+    f"SELECT * FROM (SELECT file_name, line_no, line, list_filter([{_FAULTS}], x -> x IS NOT NULL) AS bad_fields "
+    f"FROM ({PARSE_LANDING_LINES}) JOIN landing_lines USING (file_name, line_no)) WHERE len(bad_fields) > 0"
+)
+
 STORE_FILES = "SELECT DISTINCT name, path, length FROM file_listing WHERE store = '{store}'"
 LIST_STORE_FILES = (
     "SELECT row_number() OVER (ORDER BY name) AS position, name, path, length FROM ("

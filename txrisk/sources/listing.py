@@ -13,7 +13,10 @@ from txrisk.operators.ranking import global_position
 
 
 def file_manifest(spark: SparkSession, directory: str) -> DataFrame:
-    """List a directory's files (name, path, length, modified_at) without reading their bytes."""
+    """List a directory's files (name, path, length, modified_at) without reading their bytes.
+
+    Files without a single byte are left out.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(directory)
     return files.select(
         F.substring_index("path", "/", -1).alias("name"),
