@@ -42,15 +42,19 @@ def test_changed_payments_reach_the_stored_features(spark, tmp_path):
 def test_refresh_empties_days_without_rows_and_leaves_older_days(spark, tmp_path):
     from tests.helpers import raw_rows
     from txrisk.plans import features
-    from txrisk.sources import feature_store
+    from txrisk.sources.versions import VersionedTable
 
     day, path = 86400, f"{tmp_path}/features"
     rows = [(n, n * day, 5, 17, 2.5, 0) for n in range(4)]
     features.run_feature_job(raw_rows(spark, rows), path)
-    older = {str(p): p.stat().st_mtime_ns for p in (tmp_path / "features").glob("year=2019/month=8/day=22/*")}
-    features.refresh_from(raw_rows(spark, [rows[0], rows[1], rows[3]]), path, "2019-08-23")
-    assert sorted(r[0] for r in feature_store.scan_features(spark, path).select("transaction_id").collect()) == [0, 1, 3]
-    assert older and all(str(p) in older and p.stat().st_mtime_ns == older[str(p)] for p in (tmp_path / "features").glob("year=2019/month=8/day=22/*"))
+    table = VersionedTable(spark, f"{tmp_path}/versions")
+    table.adopt(path)
+    older = {str(p): p.stat().st_mtime_ns for p in (tmp_path / "features").rglob("*.parquet")}
+    features.refresh_from(raw_rows(spark, [rows[0], rows[1], rows[3]]), table, "2019-08-23")
+    assert sorted(r[0] for r in table.read().select("transaction_id").collect()) == [0, 1, 3]
+    assert sorted(r[0] for r in table.read(1).select("transaction_id").collect()) == [0, 1, 2, 3]
+    assert table.days()[0] == table.days(1)[0] and [d.folder.startswith(path) for d in table.days()] == [True, False, False]
+    assert len(older) == 4 and older == {str(p): p.stat().st_mtime_ns for p in (tmp_path / "features").rglob("*.parquet")}
 
 
 def test_feature_table_without_usable_rows_is_empty(spark, tmp_path):

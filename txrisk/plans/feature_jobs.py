@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions import time as tf
 from txrisk.operators import quality, windows
-from txrisk.plans.features import feature_rows, refresh_from, register_stored, run_feature_job, stored_features
+from txrisk.plans.features import (
+    feature_rows,
+    publish_arrived,
+    refresh_from,
+    register_stored,
+    run_feature_job,
+    stored_features,
+    stored_path,
+)
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store
 from txrisk.sources.landing import parse_lines, scan_lines
 from txrisk.sources.tables import read_table
+from txrisk.sources.versions import VersionedTable
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,11 +117,25 @@ def terminal_trailing_label_totals(spark: SparkSession, tables_dir: str) -> Data
 
 
 def incremental_feature_refresh(spark: SparkSession, tables_dir: str, start: str = "2019-11-01") -> DataFrame:
-    """Rebuild days from ``start`` on in a copy of the stored table; return the rebuilt days."""
-    raw = _raw(spark, tables_dir)
-    path = new_location(spark, "feature-refresh") + "/table"
-    feature_store.write_partitioned(stored_features(spark, tables_dir), path)
-    return refresh_from(raw, path, start)
+    """Rebuild the stored table's days from ``start`` on as a new version; return the rebuilt days."""
+    table = VersionedTable(spark, new_location(spark, "feature-refresh"))
+    table.adopt(stored_path(spark, tables_dir))
+    return refresh_from(_raw(spark, tables_dir), table, start)
+
+
+def publish_late_payments(table: VersionedTable, raw: DataFrame, late: DataFrame) -> DataFrame:
+    """Bring the current version of a feature table up to date with ``late`` payments, part of ``raw``.
+
+    Returns per day its rows before and after, and whether it was written anew.
+    """
+    use_utc(table.spark)
+    before = {d.day: d for d in table.days()}
+    publish_arrived(table, raw, late)
+    rows = [
+        (d.day, before[d.day].n_rows if d.day in before else 0, d.n_rows, d.day not in before or d.folder != before[d.day].folder)
+        for d in table.days()
+    ]
+    return table.spark.createDataFrame(rows, "feature_date date, n_before long, n_after long, changed boolean")
 
 
 def export_feature_table(

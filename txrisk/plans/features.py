@@ -8,11 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import quality, windows
+from txrisk.operators import changes, quality, windows
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, LABEL_DELAY_DAYS, WINDOW_DAYS
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store
 from txrisk.sources.tables import read_table, table_version
+from txrisk.sources.versions import VersionedTable
 
 
 def feature_rows(raw: DataFrame, roll_date: bool = False, carry: tuple = ()) -> DataFrame:
@@ -22,7 +23,11 @@ def feature_rows(raw: DataFrame, roll_date: bool = False, carry: tuple = ()) ->
     aside; the rest come out once each, repeats included, in the 27 feature columns and
     the columns of ``raw`` named in ``carry``.
     """
-    clean, _ = quality.clean_transactions(raw, roll_date=roll_date)
+    return features_of(quality.clean_transactions(raw, roll_date=roll_date)[0], carry)
+
+
+def features_of(clean: DataFrame, carry: tuple = ()) -> DataFrame:
+    """Feature rows of usable payments that carry ``ts``."""
     return windows.with_rolling_features(clean, rows=quality.with_calendar(clean)).select(*FEATURE_TABLE_COLUMNS, *carry)
 
 
@@ -54,23 +59,43 @@ def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None,
     return FeatureBuild(path=path, rejects_path=rejects_path, profile=stats, audit=audit)
 
 
-def refresh_from(raw: DataFrame, path: str, start, days=WINDOW_DAYS, delay: int = LABEL_DELAY_DAYS) -> DataFrame:
-    """Rebuild only the days from ``start`` on, reading just enough earlier history.
+def rows_between(
+    clean: DataFrame, start: dt.date, last: dt.date = dt.date.max, days=WINDOW_DAYS, delay: int = LABEL_DELAY_DAYS
+) -> DataFrame:
+    """Feature rows of the usable payments of ``start`` to ``last``, reading just enough history.
 
     Frames reach back at most ``delay + max(days)`` days (terminal risk) and one hour
     bucket, so rows older than that plus a day of margin are not read into the windows.
-    Day partitions before ``start`` are left untouched. Returns the rebuilt rows.
     """
-    start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
-    start_ts = dt.datetime(start.year, start.month, start.day)
-    horizon = start_ts - dt.timedelta(days=delay + max(days) + 1)
     # The windows see only recent history; the filter sits before them in the plan.
-    parsed = quality.with_parsed_time(quality.drop_incomplete(raw))
-    recent = parsed.where(F.col("ts") >= F.lit(horizon)).drop("ts")
-    rebuilt = feature_rows(recent).where(F.col("ts") >= F.lit(start_ts))
-    feature_store.replace_days(rebuilt, path, start)
-    read_back = feature_store.scan_features(raw.sparkSession, path)
-    return read_back.where(F.make_date("year", "month", "day") >= F.lit(start))
+    date = F.to_date("ts")
+    recent = clean.where(date.between(start - dt.timedelta(days=delay + max(days) + 1), last))
+    return features_of(recent).where(date >= F.lit(start))
+
+
+def publish_arrived(table: VersionedTable, raw: DataFrame, arrived: DataFrame, covers: int = 0) -> int | None:
+    """Publish a version of the feature table that takes in ``arrived`` payments, part of ``raw``.
+
+    Only the days that they change are worked out and written anew: those they lie on and those
+    with a payment in whose rolling features they count. Returns the current version's number.
+    """
+    clean, new = quality.clean_transactions(raw)[0], quality.clean_transactions(arrived)[0]
+    earliest = new.agg(F.min("ts")).first()[0]
+    if earliest is None:
+        return table.current()
+    changed = {r.day for r in changes.changed_days(clean.where(F.col("ts") >= F.lit(earliest)), new).collect()}
+    rebuilt = rows_between(clean, min(changed), max(changed)).where(F.to_date("ts").isin(sorted(changed)))
+    return table.publish(rebuilt, changed.__contains__, covers)
+
+
+def refresh_from(raw: DataFrame, table: VersionedTable, start) -> DataFrame:
+    """Publish a version with all days from ``start`` on rebuilt; days before it keep their files.
+
+    Returns the rebuilt rows as stored.
+    """
+    start = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
+    table.publish(rows_between(quality.clean_transactions(raw)[0], start), lambda day: day >= start)
+    return table.read().where(F.make_date("year", "month", "day") >= F.lit(start))
 
 
 _BUILT: dict[tuple, str] = {}
@@ -85,12 +110,8 @@ def register_stored(spark: SparkSession, tables_dir: str, path: str) -> None:
     _BUILT[_build_key(spark, tables_dir)] = path
 
 
-def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table of ``tables_dir``, built again when its payments change.
-
-    Downstream jobs read it like the nightly table, so their period filters prune day
-    directories.
-    """
+def stored_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the feature table of ``tables_dir`` is stored; built again when its payments change."""
     use_utc(spark)
     key = _build_key(spark, tables_dir)
     path = _BUILT.get(key)
@@ -98,5 +119,14 @@ def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = new_location(spark, "features") + "/table"
         run_feature_job(read_table(spark, tables_dir, "transactions"), path)
         _BUILT[key] = path
-    return feature_store.scan_features(spark, path)
+    return path
+
+
+def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of ``tables_dir``.
+
+    Downstream jobs read it like the nightly table, so their period filters prune day
+    directories.
+    """
+    return feature_store.scan_features(spark, stored_path(spark, tables_dir))
 

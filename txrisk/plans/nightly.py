@@ -9,14 +9,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import evaluation, models
 from txrisk.plans import model_jobs
-from txrisk.plans.features import run_feature_job
+from txrisk.plans.features import feature_rows, publish_arrived, run_feature_job
 from txrisk.schemas import RAW_COLUMNS
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store, ingest
 from txrisk.sources.tables import read_table
+from txrisk.sources.versions import VersionedTable
 
 
 def nightly_cycle(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -43,3 +45,46 @@ def nightly_cycle(spark: SparkSession, tables_dir: str, root: str | None = None)
     model_jobs.training_job(spark, tables_dir, model_store, log, "train", features=features, run=run)
     model_jobs.validation_job(spark, tables_dir, model_store, log, "validate", features=features, run=run)
     return evaluation.read_run_metrics(spark, log, run=run)
+
+
+def update_features(store: ingest.RawStore, table: VersionedTable) -> None:
+    """Bring the feature table up to date with all files loaded since its current version.
+
+    The version keeps the number of the last loading run that it covers, so files loaded before
+    a crash are taken in by the next night.
+    """
+    days, raw = table.days(), store.rows()
+    loaded = store.manifest_rows()
+    last = loaded.agg(F.max("run")).first()[0] or 0
+    if not days:
+        table.publish(feature_rows(raw), covers=last)
+        return
+    new = loaded.where(F.col("run") > days[0].covers).select(F.col("name").alias("file_name")).distinct()
+    publish_arrived(table, raw, raw.join(new, "file_name", "left_semi"), covers=last)
+
+
+def consecutive_nights(
+    landing_dir: str, store: ingest.RawStore, table: VersionedTable, model_store: models.ModelStore, metrics_log: str, nights: int = 3
+) -> DataFrame:
+    """Run the nightly chain several nights in a row; one row a night.
+
+    Each night loads the next landed text file, updates the feature table by the days that the
+    file changes, retrains 'latest', and compares it with 'staging', which ``model_store`` must
+    hold. All state is in the given places, so a later call goes on with the next file.
+    """
+    spark, rows = store.spark, []
+    use_utc(spark)
+    for night in range(1, nights + 1):
+        run = uuid.uuid4().hex
+        name = ingest.ingest_next_text(store, landing_dir)
+        n_loaded = store.rows().where(F.col("file_name") == name).count() if name is not None else 0
+        update_features(store, table)
+        features = table.read()
+        model_jobs.training_job(spark, "", model_store, metrics_log, "train", features=features, run=run)
+        metrics = model_jobs.validation_job(spark, "", model_store, metrics_log, "validate", features=features, run=run)
+        value = {r.metric: r.value for r in metrics.collect()}
+        better = [None not in (new, old) and new > old for new, old in (
+            (value["ROC-latest"], value["ROC-staging"]), (value["Acc-latest"], value["Acc-staging"])
+        )]
+        rows.append((night, name, n_loaded, sum(d.n_rows for d in table.days()), all(better)))
+    return spark.createDataFrame(rows, "night int, file_name string, n_loaded long, n_features long, promote boolean")

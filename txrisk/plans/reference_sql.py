@@ -285,7 +285,7 @@ _FAULTS = ", ".join(
     }.get(c, "")) for c in RAW_COLUMNS_SQL.split(", "))
 )
 UNUSABLE_LINES = (
-    f"SELECT * FROM (SELECT file_name, line_no, line, list_filter([{_FAULTS}], x -> x IS NOT NULL) AS bad_fields "
+    f"SELECT * FROM (SELECT file_name, line_no, line, list_filter([{_FAULTS}], lambda x: x IS NOT NULL) AS bad_fields "
     f"FROM ({PARSE_LANDING_LINES}) JOIN landing_lines USING (file_name, line_no)) WHERE len(bad_fields) > 0"
 )
 

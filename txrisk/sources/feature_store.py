@@ -22,8 +22,9 @@ def write_partitioned(
     options: dict | None = None,
     max_records_per_file: int = 5_000_000,
     dynamic: bool = False,
+    partitions: list[str] = PARTITION_COLUMNS,
 ) -> None:
-    """Write one directory per day.
+    """Write one directory per day, or per value of ``partitions``.
 
     Rows are dealt out by day and sorted by time within files; a busy day is split across
     tasks instead of landing in one. ``dynamic`` replaces only the days present
@@ -31,12 +32,12 @@ def write_partitioned(
     """
     _prepare_write(df.sparkSession)
     writer = (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, "ts")
+        df.hint("rebalance", *partitions)
+        .sortWithinPartitions(*partitions, "ts")
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*partitions)
     )
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -49,19 +50,7 @@ def scan_features(spark: SparkSession, path: str, options: dict | None = None) -
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.schema(FEATURE_TABLE_SCHEMA).parquet(path)
-    return df.where(F.col("transaction_id").isNotNull()).select(*FEATURE_TABLE_COLUMNS)
-
-
-def replace_days(rebuilt: DataFrame, path: str, start: dt.date) -> None:
-    """Replace all stored days from ``start`` on with ``rebuilt``, also those it has no rows for.
-
-    A day is overwritten only if something is written to it, so each stored day gets one
-    row without an id, which readers leave out.
-    """
-    stored = rebuilt.sparkSession.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
-    days = stored.where(F.make_date(*PARTITION_COLUMNS) >= F.lit(start)).select(*PARTITION_COLUMNS).distinct()
-    empty = [F.col(f.name) if f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema]
-    write_partitioned(rebuilt.union(days.select(*empty)), path, dynamic=True)
+    return df.select(*FEATURE_TABLE_COLUMNS)
 
 
 def _as_date(value) -> dt.date:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from txrisk.schemas import RAW_SCHEMA
 from txrisk.sources import listing as ls
-from txrisk.sources.landing import PARSED_COLUMNS, parse_lines
+from txrisk.sources.landing import PARSED_COLUMNS, numbered_lines, parse_lines
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -113,6 +113,20 @@ def ingest_next_file(store: RawStore, listing: DataFrame, lines: DataFrame) -> D
     return store.rows().where(F.col("file_name") == nxt)
 
 
+def ingest_next_text(store: RawStore, landing_dir: str) -> str | None:
+    """Load the first text file of ``landing_dir``, by name, that is not yet ingested; its name, if any.
+
+    Only that file is read.
+    """
+    files = ls.file_manifest(store.spark, landing_dir).withColumn("store", F.lit("landing"))
+    waiting = ls.pending(ls.store_listing(files, "landing"), store.ingested(files))
+    found = waiting.agg(F.min_by(F.struct("name", "path"), "name")).first()[0]
+    if found is None:
+        return None
+    ingest_next_file(store, files, numbered_lines(store.spark, found["path"]))
+    return found["name"]
+
+
 def ingest_until_caught_up(store: RawStore, listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Load every pending file once, in name order, as successive incremental runs would.
 
