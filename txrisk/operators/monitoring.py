@@ -78,6 +78,19 @@ def windowed_counts(log: DataFrame, value: Column, name: str, interval: str) ->
     )
 
 
+def service_counts(scored_log: DataFrame, interval: str = "12 hours") -> DataFrame:
+    """Per interval: requests with a defined status, rejected ones and predicted frauds."""
+    defined = F.col("status").isNotNull()
+    counted = scored_log.groupBy(F.window("ts", interval).alias("w")).agg(
+        F.count_if(defined).alias("n_requests"),
+        F.count_if(F.col("status") == 422).alias("n_rejects"),
+        F.count_if(defined & (F.col("prediction") == 1.0)).alias("n_fraud"),
+    )
+    return counted.where(F.col("n_requests") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_requests", "n_rejects", "n_fraud"
+    )
+
+
 def fraud_per_interval(scored_log: DataFrame, interval: str = "12 hours") -> DataFrame:
     """Predicted frauds per interval and their running total over earlier intervals.
 

@@ -7,10 +7,12 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions import time as tf
-from txrisk.operators import quality, windows
+from txrisk.operators import quality, serving, windows
 from txrisk.plans.features import (
     feature_rows,
     publish_arrived,
@@ -138,6 +140,18 @@ def publish_late_payments(table: VersionedTable, raw: DataFrame, late: DataFrame
     return table.spark.createDataFrame(rows, "feature_date date, n_before long, n_after long, changed boolean")
 
 
+def serving_features(
+    spark: SparkSession, tables_dir: str, as_of: str = "2019-11-15 12:30:00", table: str | None = None
+) -> DataFrame:
+    """Every customer's and terminal's history as of a moment in UTC, stored for look-up by id.
+
+    ``table`` names the stored table, by default a new one.
+    """
+    path = new_location(spark, "serving-features")
+    histories = serving.histories_as_of(stored_features(spark, tables_dir), dt.datetime.fromisoformat(as_of))
+    return serving.store_for_lookup(histories, table or path.rsplit("/", 1)[1].replace("-", "_"), path)
+
+
 def export_feature_table(
     spark: SparkSession, tables_dir: str, target: str | None = None, options: dict | None = None
 ) -> DataFrame:

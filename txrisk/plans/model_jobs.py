@@ -9,10 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import evaluation, models, selection
+from txrisk.operators import evaluation, models, selection, trend
 from txrisk.plans.features import stored_features
 from txrisk.plans.selection_jobs import VALIDATION_PERIOD, validation_rows
 from txrisk.session import new_location
+from txrisk.sources.tables import exists
 
 TRAIN_PERIOD = ("2019-09-21", "2019-10-13")
 TEST_PERIOD = ("2019-10-21", "2019-10-27")
@@ -215,6 +216,24 @@ def retraining_backtest(
     )
 
 
+def model_quality_trend(
+    spark: SparkSession, tables_dir: str, model: PipelineModel | None = None, summaries: str | None = None
+) -> DataFrame:
+    """How well the model ranks frauds in the 1, 7 and 30 days up to each day with payments.
+
+    ``summaries`` is a folder that keeps one summary a day; only days without one are scored.
+    """
+    summaries = summaries or new_location(spark, "score-summaries")
+    features = stored_features(spark, tables_dir)
+    if exists(spark, summaries):
+        known = [r.day for r in spark.read.parquet(summaries).select("day").distinct().collect()]
+        features = features.where(~F.make_date("year", "month", "day").isin(known))
+    scored = models.score_batch(features, model or models.rule_scorecards()["latest"])
+    trend.summarise_days(scored).write.mode("append").partitionBy("day").parquet(summaries)
+    stored = spark.read.schema("day date, odds double, n_fraud long, n_genuine long, n_missed long").parquet(summaries)
+    return trend.quality_of_periods(stored)
+
+
 def record_run_metrics(
     spark: SparkSession, tables_dir: str, experiment: str = "validate", run: str = "r1", metrics_log: str | None = None
 ) -> DataFrame:

@@ -459,3 +459,22 @@ SCORING_RECONCILIATION = (
     "CASE WHEN count_if(sent) = 0 THEN 'unknown' WHEN count_if(NOT sent) > 0 THEN 'scored' "
     "WHEN count_if(sent AND good) > 0 THEN 'lost' ELSE 'rejected' END AS state FROM k GROUP BY key"
 )
+
+
+def _served(entity: str, value: str, age: str, least: int, per_day: int) -> str:
+    frames = ", ".join(
+        f"count(*) FILTER (age <= {least // per_day * per_day + n * per_day}) AS nb_tx_{n}day, "
+        f"coalesce(sum({value}) FILTER (age <= {least // per_day * per_day + n * per_day}), 0)::DOUBLE AS total_{n}day"
+        for n in (1, 7, 30)
+    )
+    return (
+        f"SELECT '{entity}' AS entity, {entity}_id AS entity_id, {frames} FROM (SELECT *, {age} AS age FROM features) "
+        f"WHERE age BETWEEN {least} AND {least // per_day * per_day + 30 * per_day} GROUP BY ALL"
+    )
+
+
+_AS_OF = "epoch(TIMESTAMP '2019-11-15 12:30:00')::BIGINT"
+SERVING_FEATURES = over_features(
+    _served("customer", "tx_amount", f"{_AS_OF} - epoch(ts)::BIGINT", 0, 86400) + " UNION ALL "
+    + _served("terminal", "tx_fraud", f"{_AS_OF} // 3600 - floor(epoch(ts) / 3600)::BIGINT", 169, 24)
+)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txrisk.schemas import TOPIC_SCHEMA
 
@@ -18,16 +19,26 @@ KAFKA = "kafka"
 FILES = "files"
 
 
-def _file_reader(reader, options: dict):
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())
+])))
+
+
+def _file_reader(reader, options: dict, headers: bool):
     opts = dict(options)
     path = opts.pop("path")
     for k, v in opts.items():
         reader = reader.option(k, v)
-    return reader.schema(TOPIC_SCHEMA).parquet(path)
+    return reader.schema(T.StructType(TOPIC_SCHEMA.fields + [HEADERS] * headers)).parquet(path)
+
 
+def read_topic(
+    spark: SparkSession, topic: str | None, transport: str, options: dict, stream: bool = False, headers: bool = False
+) -> DataFrame:
+    """A topic's messages with the broker's columns, from the earliest offset.
 
-def read_topic(spark: SparkSession, topic: str | None, transport: str, options: dict, stream: bool = False) -> DataFrame:
-    """A topic's messages with the broker's columns, from the earliest offset."""
+    A broker always gives the message headers; files give them with ``headers``.
+    """
     reader = spark.readStream if stream else spark.read
     if transport == KAFKA:
         reader = reader.format("kafka").option("startingOffsets", "earliest").option("failOnDataLoss", "false")
@@ -37,7 +48,7 @@ def read_topic(spark: SparkSession, topic: str | None, transport: str, options:
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load()
-    df = _file_reader(reader, options)
+    df = _file_reader(reader, options, headers)
     return df.where(F.col("topic") == topic) if topic else df
 
 

@@ -10,7 +10,7 @@ in checkpoints.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,3 +73,30 @@ def start_status_counters(
 
     w = counts.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
+
+
+def start_dashboard(
+    log: DataFrame, model: PipelineModel, path: str, checkpoint: str, interval: str = "12 hours", threshold: int = 10,
+    lateness: str = "2 hours", available_now: bool = False, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each closed interval's requests, rejects, predicted frauds, their running total, and
+    whether rejects exceed ``threshold``, to ``path``.
+
+    Intervals close in the order of time, so a total goes on from the last one that earlier
+    batches wrote. Each batch has a folder of its own, which a retry replaces; one row an interval
+    gets there, however busy it was.
+    """
+    scored = monitoring.scored_log(monitoring.validate_requests(log.withWatermark("ts", lateness)), model)
+    counts = monitoring.service_counts(scored, interval).withColumn("alert", F.col("n_rejects") > threshold)
+    written = f"{counts.schema.toDDL()}, running_total long, batch long"
+
+    def add_total(closed: DataFrame, batch: int) -> None:
+        before = 0
+        if batch:
+            earlier = closed.sparkSession.read.schema(written).parquet(path).where(F.col("batch") < batch)
+            before = earlier.agg(F.max("running_total")).first()[0] or 0
+        so_far = F.sum("n_fraud").over(Window.orderBy("window_start")) + before
+        closed.withColumn("running_total", so_far).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+    w = counts.writeStream.outputMode("append").foreachBatch(add_total)
+    return _trigger(w.option("checkpointLocation", checkpoint), available_now, processing_time).start()

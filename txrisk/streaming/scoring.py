@@ -9,7 +9,7 @@ restart resumes where the last committed batch ended; the file sinks are exactly
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,18 +91,18 @@ def start_scoring(
     return writer.start()
 
 
-def read_scored_results(topic_rows: DataFrame) -> DataFrame:
-    """Published results decoded, with the source position taken from the headers."""
-    h = F.col("headers")
+def source_position(part: str) -> Column:
+    """The ``partition`` or ``offset`` of the payment message, as a result's headers give it."""
+    return F.filter("headers", lambda x: x["key"] == f"source_{part}")[0]["value"].cast("string")
 
-    def pos(k: str):
-        return F.filter(h, lambda x: x["key"] == k)[0]["value"].cast("string")
 
+def read_scored_results(topic_rows: DataFrame) -> DataFrame:
+    """Published results decoded, with the source position taken from the headers."""
     rows = topic_rows.where(F.col("topic") == messages.RESULTS_TOPIC)
     parsed = codec.with_parsed_result(rows, codec.as_text("value"))
     return parsed.select(
-        pos("source_partition").cast("int").alias("partition"),
-        pos("source_offset").cast("long").alias("offset"),
+        source_position("partition").cast("int").alias("partition"),
+        source_position("offset").cast("long").alias("offset"),
         *codec.result_fields(),
     )
 
