@@ -1,9 +1,13 @@
 """Trained models clear a quality floor, survive save and load, and metrics agree with Spark's."""
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tests.helpers import raw_rows
 from txrisk.operators import evaluation, models, selection
+from txrisk.plans import model_jobs
 from txrisk.plans.features import stored_features
 from txrisk.plans.model_jobs import TEST_PERIOD, TRAIN_PERIOD
 from txrisk.session import new_location
@@ -84,3 +88,27 @@ def test_nightly_cycle_logs_training_and_validation(spark, data_dir):
         ("train", m) for m in ("ROC-train", "ROC-test", "Acc-train", "Acc-test")
     } | {("validate", m) for m in ("ROC-latest", "Acc-latest", "ROC-staging", "Acc-staging")}
     assert len({r.run for r in rows}) == 1
+
+
+def test_backtest_plays_only_weeks_with_payments(spark, tmp_path):
+    day = 86400
+    weeks = [(n, n * day // 4 + 11 * day, n % 9, n % 7, 300.0 if n % 5 == 0 else 20.0, int(n % 5 == 0)) for n in range(260)]
+    far = raw_rows(spark, [(999, 0, 1, 1, 5.0, 0)]).withColumn("tx_datetime", F.lit("2999-01-01 10:00:00"))
+    raw_rows(spark, weeks).union(far).write.parquet(f"{tmp_path}/transactions.parquet")
+    found = model_jobs.retraining_backtest(spark, str(tmp_path)).orderBy("week_start").collect()
+    start, last = dt.date(2019, 10, 21), dt.date(2999, 1, 1)
+    assert [(r.week_start - start).days for r in found] == [0, 7, 14, (last - start).days // 7 * 7]
+    assert (found[0].roc, found[0].recall_pct) == (found[0].first_roc, found[0].first_recall_pct) == (1.0, 100.0)
+    assert (found[3].n_train, found[3].n_test, found[3].roc) == (0, 1, None)
+    assert sum(r.n_test for r in found[:3]) == sum(w[1] >= 60 * day for w in weeks)
+
+
+def test_search_saves_the_best_candidate(spark, data_dir, tmp_path):
+    store, log = models.ModelStore(f"{tmp_path}/models"), f"{tmp_path}/log"
+    candidates = [("forest", {"num_trees": 1, "max_depth": 0}), *model_jobs.CANDIDATES[:2]]
+    found = model_jobs.model_search(spark, f"{data_dir}/sf0.01", candidates, store, log).collect()
+    assert [r.chosen for r in found].count(True) == 1
+    best = next(r for r in found if r.chosen)
+    assert best.roc == max(r.roc for r in found) and best.candidate == min(r.candidate for r in found if r.roc == best.roc)
+    assert spark.read.parquet(log).count() == 2 * len(found)
+    assert store.load("latest").stages

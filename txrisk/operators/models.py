@@ -81,10 +81,19 @@ def _label_double(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn(label, F.col(label).cast("double"))
 
 
-def train_logistic(df: DataFrame, label: str = "tx_fraud", columns=MODEL_FEATURES) -> PipelineModel:
-    """Assembler plus logistic regression with Spark's defaults (intercept, threshold 0.5)."""
-    lr = LogisticRegression(featuresCol="features", labelCol=label)
-    return Pipeline(stages=[assembler(columns), lr]).fit(_label_double(df, label))
+def train_logistic(
+    df: DataFrame, label: str = "tx_fraud", columns=MODEL_FEATURES, balanced: bool = False, l2: float = 0.0
+) -> PipelineModel:
+    """Assembler plus logistic regression with Spark's defaults (intercept, threshold 0.5).
+
+    ``balanced`` weighs rows so that frauds and genuine payments count equally in total.
+    """
+    lr, rows = LogisticRegression(featuresCol="features", labelCol=label, regParam=l2), _label_double(df, label)
+    if balanced:
+        n, frauds = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+        weight = F.when(F.col(label) == 1, n / 2 / max(frauds, 1)).otherwise(n / 2 / max(n - frauds, 1))
+        lr, rows = lr.setWeightCol("_weight"), rows.withColumn("_weight", weight)
+    return Pipeline(stages=[assembler(columns), lr]).fit(rows)
 
 
 def train_forest(

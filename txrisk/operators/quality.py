@@ -60,8 +60,10 @@ def with_parsed_time(df: DataFrame, roll_date: bool = False) -> DataFrame:
 
 
 def audit_aggs(df: DataFrame) -> list[Column]:
+    """Cleaning counts of raw rows, with their parsed time in ``ts`` or not."""
     complete = complete_condition(df)
-    bad_time = complete & tf.parse_timestamp(tf.repair_hour_24("tx_datetime")).isNull()
+    time = F.col("ts") if "ts" in df.columns else tf.parse_timestamp(tf.repair_hour_24("tx_datetime"))
+    bad_time = complete & time.isNull()
     return [
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(complete).cast("long").alias("rows_kept"),

@@ -74,6 +74,10 @@ def fraud_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("tx_fraud") == 1)
 
 
+#: Ranges of the row hash whose sizes are counted to find where a split cuts.
+HASH_RANGES = 4096
+
+
 def row_hash(df: DataFrame, seed: int) -> Column:
     """A uniform number in [0, 1) from the row's content: the same whatever the row order."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
@@ -100,19 +104,28 @@ def stratified_split(
 ) -> DataFrame:
     """Each row gets 'train' or 'test'; per label value with c rows, round(test_share * c) are 'test'.
 
-    Rows are ranked within their label by a hash of their content, with an exact
-    distributed rank, so the split is exact and repeatable whatever the input order.
-    Only the columns in ``keep`` (default all) and the label are sorted and returned.
+    Rows of a label are dealt by a hash of their content, lowest first, so the split is exact and
+    repeatable whatever the input order. Counts of hash ranges tell in which range a label's cut
+    lies; only the rows of that range are sorted.
+    Only the columns in ``keep`` (default all) and the label are returned.
     """
     kept = [c for c in df.columns if keep is None or c in keep or c == label]
-    ranked = global_position(df.select(*kept, row_hash(df, seed).alias("_u")), [label, "_u", *kept])
-    sizes = ranked.groupBy(label).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_c"))
-    joined = ranked.join(sizes, label)
-    rank = F.col("position") - F.col("_first") + 1
-    quota = F.round(F.col("_c") * F.lit(test_share))
-    return joined.withColumn(name, F.when(rank <= quota, "test").otherwise("train")).drop(
-        "_u", "_first", "_c", "position"
-    )
+    rows = df.select(*kept, row_hash(df, seed).alias("_u")).withColumn("_range", F.floor(F.col("_u") * HASH_RANGES))
+    counts = rows.groupBy(F.col(label).alias("_label"), "_range").agg(F.count(F.lit(1)).alias("_n"))
+    of_label = Window.partitionBy("_label")
+    before = F.sum("_n").over(of_label.orderBy("_range")) - F.col("_n")
+    quota = F.round(F.sum("_n").over(of_label) * F.lit(test_share))
+    cuts = counts.select("_label", "_n", F.col("_range").alias("_cut"), before.alias("_before"), quota.alias("_quota"))
+    cuts = cuts.where((F.col("_before") < F.col("_quota")) & (F.col("_before") + F.col("_n") >= F.col("_quota")))
+    dealt = rows.join(cuts, F.col(label).eqNullSafe(F.col("_label")), "left")
+    in_cut = F.coalesce(F.col("_range") == F.col("_cut"), F.lit(False))
+    whole = dealt.where(~in_cut).withColumn(name, F.when(F.col("_range") < F.col("_cut"), "test").otherwise("train"))
+    ranked = global_position(dealt.where(in_cut), [label, "_u", *kept])
+    first = ranked.groupBy(F.col(label).alias("_of")).agg(F.min("position").alias("_first"))
+    ranked = ranked.join(first, F.col(label).eqNullSafe(F.col("_of")))
+    test = F.col("position") - F.col("_first") < F.col("_quota") - F.col("_before")
+    cut = ranked.withColumn(name, F.when(test, "test").otherwise("train"))
+    return whole.select(*kept, name).unionByName(cut.select(*kept, name))
 
 
 def order_by_time(df: DataFrame, order=TIME_ORDER) -> DataFrame:

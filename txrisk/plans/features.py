@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import changes, quality, windows
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, LABEL_DELAY_DAYS, WINDOW_DAYS
-from txrisk.session import new_location, use_utc
+from txrisk.session import new_location, use_utc, written
 from txrisk.sources import feature_store
 from txrisk.sources.tables import read_table, table_version
 from txrisk.sources.versions import VersionedTable
@@ -42,19 +42,21 @@ class FeatureBuild:
 
 
 def run_feature_job(raw: DataFrame, path: str, rejects_path: str | None = None, carry: tuple = ()) -> FeatureBuild:
-    """Profile the raw rows, write the feature table by day replacing it, and set aside
-    rows whose time does not parse.
+    """Profile the raw rows, write the feature table by day replacing it, and set aside rows whose
+    time does not parse.
 
-    The null profile and the cleaning counts come from one aggregate over the raw rows
-    (partial sums per task, one row to the Spark driver).
+    The raw rows are read and their times parsed once, into a table of typed columns; profile,
+    rejects and features read the columns that they need from there.
     """
     spark = raw.sparkSession
     use_utc(spark)
-    stats = raw.agg(*quality.profile_aggs(raw), *quality.audit_aggs(raw)).first().asDict()
+    feature_store.prepare_write(spark)
+    parsed = written(quality.with_parsed_time(raw), "parsed-rows")
+    stats = parsed.agg(*quality.profile_aggs(parsed), *quality.audit_aggs(parsed)).first().asDict()
+    complete = quality.drop_incomplete(parsed)
     if rejects_path:
-        _, rejected = quality.clean_transactions(raw)
-        rejected.write.mode("overwrite").parquet(rejects_path)
-    feature_store.write_partitioned(feature_rows(raw, carry=carry), path)
+        complete.where(F.col("ts").isNull()).write.mode("overwrite").parquet(rejects_path)
+    feature_store.write_partitioned(features_of(complete.where(F.col("ts").isNotNull()), carry), path)
     audit = {k: stats.pop(k) for k in ("rows_in", "rows_kept", "rows_dropped", "rows_bad_time")}
     return FeatureBuild(path=path, rejects_path=rejects_path, profile=stats, audit=audit)
 

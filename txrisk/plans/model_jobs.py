@@ -188,27 +188,34 @@ def retraining_backtest(
 ) -> DataFrame:
     """Replay weekly retraining: each week's own model against the first week's, on that week's rows.
 
+    Only weeks with payments are played, so a single one far in the future costs one week.
+
     A week's model learns from the payments of 30 to 8 days before it. Metrics are null for a
     week whose train period has no rows. Each week's metrics go to the run-metrics log.
     """
     metrics_log = metrics_log or new_location(spark, "run-metrics")
-    features = stored_features(spark, tables_dir)
-    newest = features.agg(F.max("ts")).first()[0]
-    week, first, rows = dt.date.fromisoformat(first_week), None, []
-    while newest is not None and week <= newest.date():
+    features, start = stored_features(spark, tables_dir), dt.date.fromisoformat(first_week)
+
+    def fit(week: dt.date) -> tuple[int, PipelineModel | None]:
         train = selection.time_range(features, week - dt.timedelta(days=30), week - dt.timedelta(days=8))
+        n_train = train.count()
+        return n_train, models.train_logistic(train) if n_train else None
+
+    number = F.floor(F.datediff("ts", F.lit(start)) / 7).cast("int").alias("number")
+    weeks = features.where(F.to_date("ts") >= F.lit(start)).groupBy(number).agg(
+        F.count("*").alias("n_test"), F.count_if(F.col("tx_fraud") == 1).alias("n_fraud")
+    )
+    first, rows = fit(start), []
+    for found in weeks.orderBy("number").collect():
+        week = start + dt.timedelta(days=7 * found.number)
+        n_train, own = fit(week) if found.number else first
         test = selection.time_range(features, week, week + dt.timedelta(days=6), whole_end_day=True)
-        n_train, (n_test, n_fraud) = train.count(), test.agg(F.count("*"), F.count_if(F.col("tx_fraud") == 1)).first()
-        own = models.train_logistic(train) if n_train else None
-        first = own if week.isoformat() == first_week else first
-        if n_test:
-            scored = {name: models.score_batch(test, m) for name, m in (("own", own), ("first", first)) if m}
-            found = {r["model"]: (r["roc"], r["recall_pct"]) for r in evaluation.compare_models(scored).collect()} if scored else {}
-            metrics = [*found.get("own", (None, None)), *found.get("first", (None, None))]
-            rows.append((week, n_train, n_test, n_fraud, *metrics))
-            named = dict(zip(("ROC", "Acc", "ROC-first", "Acc-first"), metrics))
-            evaluation.log_metrics(evaluation.metrics_table(spark, named), metrics_log, "backtest", week.isoformat())
-        week += dt.timedelta(days=7)
+        scored = {name: models.score_batch(test, m) for name, m in (("own", own), ("first", first[1])) if m}
+        values = {r["model"]: (r["roc"], r["recall_pct"]) for r in evaluation.compare_models(scored).collect()} if scored else {}
+        metrics = [*values.get("own", (None, None)), *values.get("first", (None, None))]
+        rows.append((week, n_train, found.n_test, found.n_fraud, *metrics))
+        named = dict(zip(("ROC", "Acc", "ROC-first", "Acc-first"), metrics))
+        evaluation.log_metrics(evaluation.metrics_table(spark, named), metrics_log, "backtest", week.isoformat())
     return spark.createDataFrame(
         rows,
         "week_start date, n_train long, n_test long, n_fraud long, roc double, recall_pct double, "
@@ -234,6 +241,46 @@ def model_quality_trend(
     return trend.quality_of_periods(stored)
 
 
+#: Classifiers and settings to try, in order of preference at equal quality.
+CANDIDATES = (
+    ("logistic", {}),
+    ("logistic", {"balanced": True}),
+    ("logistic", {"l2": 0.01}),
+    ("logistic", {"balanced": True, "l2": 0.01}),
+    ("forest", {}),
+    ("forest", {"max_depth": 10}),
+)
+
+
+def model_search(
+    spark: SparkSession, tables_dir: str, candidates=CANDIDATES, store: models.ModelStore | None = None, metrics_log: str | None = None
+) -> DataFrame:
+    """Fit each candidate on the train period and save the one best on the test period as 'latest'.
+
+    One row a candidate, with its metrics, which also go to the run-metrics log.
+    """
+    store = store or models.ModelStore(new_location(spark, "models"))
+    metrics_log = metrics_log or new_location(spark, "run-metrics")
+    features, run = stored_features(spark, tables_dir), uuid.uuid4().hex
+    train, test = selection.time_range(features, *TRAIN_PERIOD).persist(), selection.time_range(features, *TEST_PERIOD).persist()
+    fit = {"logistic": models.train_logistic, "forest": models.train_forest}
+    rows, best = [], None
+    for number, (classifier, settings) in enumerate(candidates, 1):
+        model = fit[classifier](train, **settings)
+        metrics = _period_metrics(models.score_batch(test, model), "test")
+        evaluation.log_metrics(evaluation.metrics_table(spark, metrics), metrics_log, "search", f"{run}-{number}")
+        rows.append([number, classifier, metrics["ROC-test"], metrics["Acc-test"]])
+        quality = -1.0 if metrics["ROC-test"] is None else metrics["ROC-test"]
+        if best is None or quality > best[0]:
+            best = (quality, number, model)
+    train.unpersist()
+    test.unpersist()
+    store.save(best[2], "latest")
+    return spark.createDataFrame(
+        [(*row, row[0] == best[1]) for row in rows], "candidate int, classifier string, roc double, recall_pct double, chosen boolean"
+    )
+
+
 def record_run_metrics(
     spark: SparkSession, tables_dir: str, experiment: str = "validate", run: str = "r1", metrics_log: str | None = None
 ) -> DataFrame:

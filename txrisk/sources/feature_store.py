@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.schemas import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA, PARTITION_COLUMNS
 
 
-def _prepare_write(spark: SparkSession) -> None:
+def prepare_write(spark: SparkSession) -> None:
     # INT96 timestamps carry no usable statistics; micros let range filters skip row groups.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -30,7 +30,7 @@ def write_partitioned(
     tasks instead of landing in one. ``dynamic`` replaces only the days present
     in ``df``; otherwise the whole target is replaced.
     """
-    _prepare_write(df.sparkSession)
+    prepare_write(df.sparkSession)
     writer = (
         df.hint("rebalance", *partitions)
         .sortWithinPartitions(*partitions, "ts")

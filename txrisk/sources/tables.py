@@ -36,11 +36,15 @@ def stream_location(spark: SparkSession, tables_dir: str, name: str) -> dict:
 
 
 def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    """The names, sizes and modification times of a table's files, on any Hadoop file system."""
+    """The paths, sizes and modification times of a table's files in all its folders, on any
+    Hadoop file system."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listStatus(hpath)
-    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+    listed, found = fs.listFiles(hpath, True), []
+    while listed.hasNext():
+        f = listed.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
