@@ -73,3 +73,13 @@ def test_result_messages_decode_back(spark, data_dir):
     back = messages.decode_result_messages(encoded).select("transaction_id", "ts", "tx_fraud", "probability", "prediction")
     want = scored.select("transaction_id", "ts", "tx_fraud", models.probability_pair("probability").alias("probability"), "prediction")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_each_copy_is_drawn_for_itself(spark, monkeypatch):
+    monkeypatch.setattr(selection, "COPIES_AT_ONCE", 7)
+    rows = spark.range(20).select(F.when(F.col("id") < 15, 0).otherwise(F.col("id")).alias("a"), F.lit("x").alias("b"))
+    everything = selection.sample_rows(rows, n=20, seed=3).collect()
+    assert sorted(everything) == sorted(rows.collect())
+    sizes = [selection.sample_rows(rows, n=5, seed=s).count() for s in range(12)]
+    assert max(sizes) <= 5 and 2 < sum(sizes) / len(sizes)
+    assert any(r["count"] > 1 for s in range(12) for r in selection.sample_rows(rows, 5, s).groupBy("a").count().collect())

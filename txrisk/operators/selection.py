@@ -76,6 +76,7 @@ def fraud_only(df: DataFrame) -> DataFrame:
 
 #: Ranges of the row hash whose sizes are counted to find where a split cuts.
 HASH_RANGES = 4096
+COPIES_AT_ONCE = 10_000
 
 
 def row_hash(df: DataFrame, seed: int) -> Column:
@@ -88,14 +89,23 @@ def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
     """Keep each row with chance ``n / rows``, then cut to ``n``; repeatable for a seed.
 
     The draw hashes the row's content and, for exact copies, the copy's number, so it does
-    not depend on partitioning and each copy is drawn for itself. The cut
-    keeps the rows with the smallest draws, a distributed top-k.
+    not depend on partitioning and each copy is drawn for itself. Copies are counted by hash; rows
+    themselves are read again only to find the at most ``n`` that were drawn.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(df.columns[0]))
-    numbered = df.withColumn("_copy", copy)
-    kept = numbered.withColumn("_u", row_hash(numbered, seed)).drop("_copy").where(F.col("_u") < F.lit(float(n)) / total.cast("double"))
-    return kept.orderBy("_u", *df.columns).limit(n).drop("_u")
+    chance = n / max(df.count(), 1)
+    content = [F.xxhash64(F.lit(s), *[F.col(c) for c in df.columns]) for s in (seed, seed + 1)]
+    keyed = df.withColumn("_key", F.struct(content[0].alias("a"), content[1].alias("b")))
+    copies = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    # Numbers from 1 to the count, made in runs, so no row holds them all.
+    start = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))).alias("_start")
+    numbers = copies.select("_key", "_n", start).select(
+        "_key", F.explode(F.sequence(F.col("_start") + 1, F.least("_n", F.col("_start") + COPIES_AT_ONCE))).alias("_copy")
+    )
+    drawn = numbers.withColumn("_u", row_hash(numbers, seed)).where(F.col("_u") < chance)
+    drawn = drawn.orderBy("_u", "_key").limit(n).groupBy("_key").agg(F.collect_list("_u").alias("_draws"))
+    found = keyed.select("_key", F.struct(*df.columns).alias("_row")).join(F.broadcast(drawn), "_key")
+    once = found.groupBy("_key").agg(F.first("_row").alias("_row"), F.first("_draws").alias("_draws"))
+    return once.select("_row", F.explode("_draws").alias("_u")).orderBy("_u").select("_row.*")
 
 
 def stratified_split(
