@@ -1,5 +1,7 @@
 """Spelling variants against all pairs of words compared one by one. All texts are made up."""
 
+import functools
+import operator
 import random
 import re
 from collections import Counter
@@ -9,12 +11,15 @@ import pytest
 from txrisk.llm import spelling
 
 
+@functools.cache
+def shortened(word):
+    return {word[:i] + word[i + 1 :] for i in range(len(word))}
+
+
 def one_edit(a, b):
-    if len(a) > len(b):
-        a, b = b, a
     if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+        return sum(map(operator.ne, a, b)) == 1
+    return abs(len(a) - len(b)) == 1 and (a in shortened(b) if len(a) < len(b) else b in shortened(a))
 
 
 def plain_groups(texts, min_length, min_count, ratio):
@@ -45,10 +50,14 @@ def docs(spark):
     return spark.createDataFrame(rows, "text string, word string, n int").repartition(4)
 
 
+@pytest.fixture(scope="module")
+def want(docs):
+    return plain_groups([r.text for r in docs.collect()], 5, 2, 5)
+
+
 @pytest.mark.parametrize("tile_rows", [1000, 20])
-def test_equals_all_pairs(docs, tile_rows):
+def test_equals_all_pairs(docs, want, tile_rows):
     found = {r.word: (r.n, r.n_near, r.form, r.form_n, r.root) for r in spelling.variant_groups(docs, "text", 5, 2, 5, tile_rows).collect()}
-    want = plain_groups([r.text for r in docs.collect()], 5, 2, 5)
     assert found == want
     assert found["corct"][4] == "correct" and max(v[1] for v in want.values()) > 3
 
