@@ -1,9 +1,9 @@
 """WARC archives of web pages: a deterministic sharded writer and its reader.
 
-Records are range-sorted by URL and id, so that a page's captures lie together and every task
-writes one stretch of the order. A task rolls to a new file when the compressed size reaches
-a limit. Headers, digests and record ids are made from the records alone, so a task that
-runs again writes the same bytes. A file is written under a temporary name and renamed when
+Records are range-sorted by URL and id, so that a page's captures lie together. The order is cut
+into shards at records that their own hash selects, so the cuts depend on the pages alone. A shard
+rolls to a new file when the compressed size reaches a limit. Headers, digests and record ids are
+made from the records alone too: the same pages give the same files, whatever the number of tasks. A file is written under a temporary name and renamed when
 it is complete; the manifest, written last, names the files that count.
 
 Of records with equal payloads of at least ``MIN_REVISIT`` bytes, the one with the largest
@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -39,6 +40,9 @@ MANIFEST = "file string, records long, bytes long, sha256 string"
 RECORD = "page_id {id}, url string, record_type string, refers_to {id}, payload_digest string, payload_bytes long, payload binary"
 RECORD_IDS = uuid.uuid5(uuid.NAMESPACE_URL, "warc-record")
 END = b"\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html" + END
+#: Payload bytes of an average shard, and about how many shards there are at most.
+SHARD_BYTES, MAX_SHARDS = 8 << 20, 20_000
 
 
 def header(row, date: str) -> bytes:
@@ -50,8 +54,8 @@ def header(row, date: str) -> bytes:
         "WARC-Date": date,
         "WARC-Target-URI": quote(row.url or "", safe="%/:=&?~#+!$,;'@()*[]"),
         "WARC-Payload-Digest": f"sha1:{row.digest}",
-        "Content-Type": "text/html",
-        "Content-Length": 0 if row.is_revisit else len(row.payload),
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": 0 if row.is_revisit else len(HTTP_HEAD) + len(row.payload),
         "X-Page-ID": "" if row.page_id is None else row.page_id,
         "X-Payload-Length": row.size,
     }
@@ -93,6 +97,22 @@ class RollingWriter:
         return {"file": self.name, "records": self.records, "bytes": self.bytes, "sha256": self.sha.hexdigest()}
 
 
+def place(url, page_id, digest) -> tuple:
+    """A record's place in the order; nulls come first."""
+    return url is not None, url, page_id is not None, page_id, digest
+
+
+def with_shards(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` with their ``shard``: how many of the selected records lie at or before them."""
+    n_bytes, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    n_shards = min(max(1, n_bytes // SHARD_BYTES), MAX_SHARDS)
+    chosen = F.pmod(F.xxhash64(*order), F.lit(max(1, n_rows // n_shards))) == 0
+    cuts = [] if n_shards == 1 else sorted(place(*r) for r in rows.where(chosen).select(*order).distinct().collect())
+    shared = rows.sparkSession.sparkContext.broadcast(cuts)
+    shard = F.udf(lambda *key: bisect_right(shared.value, place(*key)), "int", useArrow=True)
+    return rows.withColumn("shard", shard(*order)).repartition(len(cuts) + 1, "shard")
+
+
 def write_archives(
     pages: DataFrame, id_col: str, url_col: str, payload_col: str,
     date: str = "1970-01-01T00:00:00Z", roll_bytes: int = 64 << 20,
@@ -117,16 +137,16 @@ def write_archives(
     order = ["url", "page_id", "digest"]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        writer, done = None, []
+        writer, shard, done = None, None, []
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if writer is None:  # named after the first record, which no other task has
-                    first = hashlib.sha1(f"{row.url} {row.page_id} {row.digest}".encode()).hexdigest()
-                    writer = RollingWriter(folder, f"pages-{first[:16]}-{row.part:05d}", roll_bytes)
-                done.append(writer.add(header(row, date) + (b"" if row.is_revisit else row.payload) + END))
+                if row.shard != shard:
+                    done.append(writer.close() if writer else None)
+                    writer, shard = RollingWriter(folder, f"pages-{row.shard:06d}", roll_bytes), row.shard
+                done.append(writer.add(header(row, date) + (b"" if row.is_revisit else HTTP_HEAD + row.payload) + END))
         yield pd.DataFrame([x for x in [*done, writer.close() if writer else None] if x], columns=["file", "records", "bytes", "sha256"])
 
-    sorted_rows = lean.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    sorted_rows = with_shards(lean, order).sortWithinPartitions("shard", *order)
     ids = F.col("page_id").cast("string"), F.col("leader").cast("string")
     sorted_rows.withColumns({"page_id": ids[0], "leader": ids[1]}).mapInPandas(write, MANIFEST).write.mode("append").parquet(f"{folder}/manifest")
     return folder
@@ -159,7 +179,7 @@ def read_archives(spark, folder: str, id_type: str = "long") -> DataFrame:
                     rows.append((
                         fields["X-Page-ID"] or None, fields["WARC-Target-URI"], fields["WARC-Type"],
                         fields.get("X-Refers-To-Page-ID"), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                        int(fields["X-Payload-Length"]), body,
+                        int(fields["X-Payload-Length"]), body.partition(END)[2],
                     ))
                     size += len(body)
                     if size > 8 << 20:
