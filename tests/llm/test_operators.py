@@ -208,3 +208,16 @@ def test_loosely_written_personal_data_is_found(spark):
         got = [(personal_data.KINDS[s.kind], text[s.start : s.stop]) for s in r.spans]
         want = re.findall(r"(?:\+1 )?\(415\) 555-\d{4}|\w+(?:@mail\.| \[at\] )\w+(?:\.| \[dot\] )com", text)
         assert got == list(zip(("phone", "email"), want))
+
+
+def test_personal_data_is_learned_from_every_text(spark):
+    # Numbers are made up for this test. Few texts hold any, and all of those have an odd hash.
+    rng = random.Random(6)
+    number = lambda k: "".join(rng.choices("0123456789", k=k))
+    texts = [t for _ in range(400) for t in (f"Call +1 (415) 555-{number(4)} today", f"Order {number(8)} of 2024-01-1{number(1)} was sent")]
+    told = spark.createDataFrame([(t,) for t in texts], "text string").where(F.pmod(F.xxhash64("text"), F.lit(2)) == 1)
+    asked = spark.createDataFrame([("Call (415) 555-0123 now",)], "text string").where(F.lit(True))
+    docs = told.union(asked).union(spark.range(45_000).select(F.lit("no numbers here")))
+    spans = personal_data.find_personal_data(docs, "text", ["text"]).where("row.text like '% now'").first().spans
+    assert [(personal_data.KINDS[s.kind], s.start, s.stop) for s in spans] == [("phone", 5, 19)]
+

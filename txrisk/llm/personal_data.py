@@ -4,15 +4,16 @@ Strict patterns with checks (address parts, check digits, digit counts) give the
 which always count. Generators with high recall then propose candidates, which may overlap:
 anything that looks like an address, a long number or a grouped number. Gradient-boosted
 trees judge them by format (digits, separators, length) and context (what stands before and
-after). They learn from a bounded sample of texts. Positive examples are base spans rewritten
+after). They learn from all texts, with examples that look the same to them counted together.
+Positive examples are base spans rewritten
 into looser forms, as people write them, in their old surroundings; negative ones are the
 candidates apart from base spans. A candidate written just like a looser form may be personal
 data that no pattern knows, so it is no example at all, unless it is a bare number. For each
 kind a threshold is calibrated on examples that the trees have not seen, so that the share of
 positives above it reaches ``precision``; candidates above it are added to the spans.
 
-Everything runs as column expressions on the text's own row, the trees too, so nothing is
-shuffled and no row leaves the JVM.
+Everything runs as column expressions on the text's own row, the trees too, so no text is
+shuffled and no row leaves the JVM. Only examples, which are short, are counted by a shuffle.
 
 Defined cases: null texts are empty; positions count code points, ends are exclusive; without
 positive and negative candidates nothing is added; other columns are ignored; an empty table
@@ -162,7 +163,7 @@ def shape(match: Column) -> Column:
     return F.when(match.rlike("[A-Za-z@]"), address).otherwise(F.regexp_replace(match, "[0-9]", "9"))
 
 
-def examples(sample: DataFrame, text_col: str) -> DataFrame:
+def examples(docs: DataFrame, text_col: str) -> DataFrame:
     """Candidates with their features, ``label`` and ``lot``, a number that the text determines."""
     text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))
     part = lambda start, stop: F.substring(text, start + 1, stop - start)
@@ -171,7 +172,7 @@ def examples(sample: DataFrame, text_col: str) -> DataFrame:
         part(F.greatest(b["start"] - AROUND, F.lit(0)), b["start"]).alias("before"), part(b["stop"], b["stop"] + AROUND).alias("after"),
     )
     others = F.transform(F.filter("candidates", apart), lambda c: c.withField("shape", shape(part(c["start"], c["stop"]))))
-    seen = with_candidates(sample, text_col, [text_col])
+    seen = with_candidates(docs, text_col, [text_col])
     seen = stored(seen.select(others.alias("others"), F.transform("base", surrounded).alias("known"), F.xxhash64(text).alias("lot")), "candidates")
 
     known = seen.select(F.explode("known").alias("k")).select("k.*", looser_forms(F.col("k.kind"), F.col("k.match")).alias("forms"))
@@ -190,21 +191,20 @@ def examples(sample: DataFrame, text_col: str) -> DataFrame:
     return labelled(negative, 0.0).union(labelled(positive, 1.0))
 
 
-def fit_judge(docs: DataFrame, text_col: str, sample_texts: int, precision: float):
+def fit_judge(docs: DataFrame, text_col: str, precision: float):
     """A function from a candidate to whether it is personal data, or None without examples."""
-    every = max(1, docs.count() // sample_texts)
-    sample = docs.where(F.pmod(F.xxhash64(F.col(text_col)), F.lit(every)) == 0)
-    rows = stored(examples(sample, text_col), "examples")
-    for_trees = F.pmod(F.xxhash64("lot"), F.lit(3)) > 0
+    for_trees = F.col("for_trees")
+    found = examples(docs, text_col).withColumn("for_trees", F.pmod(F.xxhash64("lot"), F.lit(3)) > 0)
+    rows = stored(found.groupBy("for_trees", *FEATURES, "label").agg(F.count("*").cast("double").alias("n")), "examples")
     if rows.where(for_trees).select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(for_trees))
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.select("features", "label"))
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7, weightCol="n").fit(vectors.select("features", "label", "n"))
     trees = list(zip(model.treeWeights, [t._java_obj.rootNode() for t in model.trees] if hasattr(model.trees[0], "_java_obj") else []))
     margin = lambda c: sum((F.lit(w) * tree_value(root, c) for w, root in trees), F.lit(0.0))
     c = F.struct(*FEATURES)
     judged = rows.where(~for_trees).groupBy(kind_of(c).alias("kind"), F.round(margin(c), 2).alias("margin")).agg(
-        F.sum("label").alias("good"), F.count("*").alias("n")
+        F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")
     )
     thresholds, totals = {}, {}
     for row in sorted(judged.collect(), key=lambda r: -r["margin"]):  # margins are rounded: few rows
@@ -225,15 +225,13 @@ def kind_of(c: Column) -> Column:
     return F.array_position(F.array(*map(F.lit, KINDS)), looks).cast("int") - 1
 
 
-def find_personal_data(
-    docs: DataFrame, text_col: str, carry: list[str], sample_texts: int = 20_000, precision: float = 0.98
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, text_col: str, carry: list[str], precision: float = 0.98) -> DataFrame:
     """``row, base, spans`` for every row: the strict spans, and those with the added ones.
 
     Both are arrays of ``start, kind, stop`` in order; ``kind`` is an index into ``KINDS``.
     Added spans do not overlap a strict one.
     """
-    judge = fit_judge(docs, text_col, sample_texts, precision)
+    judge = fit_judge(docs, text_col, precision)
     rows = with_candidates(docs, text_col, carry)
     if judge is None:
         return rows.select("row", "base", F.col("base").alias("spans"))
