@@ -83,3 +83,16 @@ def test_word_order_counts(spark):
     unlearned = lm.score_texts(docs, "text", F.lit(False), ["doc_id"]).collect()
     assert len(unlearned) == len(rows) and all(r.score < 0 and r.n_known == 0 for r in unlearned)
     assert lm.score_texts(docs.limit(0), "text", F.lit(True), ["doc_id"]).count() == 0
+
+
+def test_first_weights_rest_on_every_training_text(spark):
+    texts, _ = made_up_texts()
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(3)
+    # No text has a hash that a draw of one in fifty would take.
+    docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(50)) != 0)
+    words = lm.count_words(docs).cache()
+    model = lm.fit(docs, words, words.agg(F.sum("n")).first()[0]).load()
+    kinds, word, size = lm.index_words(pa.array([r.text for r in docs.collect()], pa.binary()))
+    coded = model.encode(kinds)[word]
+    assert model.count_bits(coded, size).sum() == model.code.length[coded].sum()
+    assert (np.abs(model.weights - [1, 1, 0.5]) > 0.01).any()

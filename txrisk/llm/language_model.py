@@ -9,8 +9,9 @@ for frequent words, and several predictors guess each bit:
 
 Their guesses are added in the logistic domain with weights. A gate selects the weights: how
 often the remembered word was seen, whether the one before it came true, and how many bits of
-the code the remembered words have got right so far. Weights start from a fit on whole training texts and are refined while a text is read,
-each step after the bits it learned from have been scored.
+the code the remembered words have got right so far. Weights start from a fit on all training
+texts and are refined while a text is read, each step after the bits it learned from have been
+scored.
 
 Words outside the code have a common mark in it. Behind the mark, half the probability goes to
 the training words without a code, by their counts, and half to any spelling, by a letter
@@ -50,8 +51,8 @@ CHECK_BITS = 12
 FIRST_STEP, LAST_STEP = 64, 4096
 #: Bytes of text scored together, and counted together.
 SLICE_BYTES, COUNT_BYTES = 1 << 19, 1 << 23
-#: One different text in this many fits the first weights, in this many passes.
-TUNING_SHARE, TUNING_PASSES = 50, 10
+#: For the fit of the first weights, bits are counted by their guess from how often they occur, in steps of 1 / GUESS_STEPS.
+GUESS_STEPS, GUESS_LEVELS, FIT_STEPS = 8, 256, 50
 MIX = np.uint64(0x9E3779B97F4A7C15)
 N_INPUTS, N_GATES = 3, 40
 
@@ -153,26 +154,44 @@ class MixingModel:
         text[order[again + 1]] = words[order[again]]
         return corpus, text, level
 
-    def score(self, words: np.ndarray, size: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probability of each text's coded words, and the slopes and curvatures of the start weights."""
-        corpus, text, level = self.expected(words, size, own)
+    def guesses(self, words: np.ndarray, right: list[np.ndarray], level: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The number of bits of each word, and for every bit what each predictor says of its value and
+        the gate. ``right`` tells how many bits each remembered word gets right."""
+        length = self.code.length[words]
+        bit = runs(np.zeros_like(length), length)
+        inputs = [self.code.guess.take(runs(self.code.first[words], length)).astype(np.float32)]
+        depth, gates = np.minimum((bit + 3) // 4, 2), []
+        for shared in right:
+            shared = np.repeat(shared, length)
+            inputs.append(np.sign(shared - bit - 0.5).astype(np.float32) * (bit <= shared))
+            gates.append(np.where(bit <= shared, depth + 1, 0))
+        return length, inputs, np.where(gates[0] > 0, gates[0] + 3 * np.repeat(level - 1, length), 0) * 4 + gates[1]
+
+    def count_bits(self, words: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """How many bits of training texts have each gate and guesses, as :func:`fitted_weights` takes them."""
+        corpus, text, level = self.expected(words, size, own=True)
+        right = [self.code.shared_bits(words, corpus), self.code.shared_bits(words, text)]
+        # Words in the same situation are worked out once.
+        key = ((right[0] + 1) << 8 | (right[1] + 1) << 2 | np.where(corpus < 0, 1, level)) << WORD_BITS | words
+        key, times = np.unique(key, return_counts=True)
+        state = key >> WORD_BITS
+        length, inputs, gate = self.guesses(key & ((1 << WORD_BITS) - 1), [(state >> 8) - 1, (state >> 2 & 63) - 1], state & 3)
+        guess = np.clip(np.rint(inputs[0] * GUESS_STEPS) + GUESS_LEVELS // 2, 0, GUESS_LEVELS - 1).astype(np.int64)
+        cell = ((gate * 2 + (inputs[1] > 0)) * 2 + (inputs[2] > 0)) * GUESS_LEVELS + guess
+        return np.bincount(cell, np.repeat(times, length), N_GATES * 4 * GUESS_LEVELS)
+
+    def score(self, words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each text's coded words, and the weights that its reading ends with."""
+        corpus, text, level = self.expected(words, size, own=False)
         right = self.code.shared_bits(words, corpus), self.code.shared_bits(words, text)
         begin, cost = np.cumsum(size) - size, np.zeros(size.size)
         weights = np.repeat(self.weights[None], size.size, axis=0)
-        totals, at = np.zeros((2, N_GATES, N_INPUTS)), 0
+        at = 0
         while (active := np.flatnonzero(size > at)).size:
             step = min(max(at, FIRST_STEP), LAST_STEP)
             n = np.minimum(size[active] - at, step)
             word = runs(begin[active] + at, n)
-            length = self.code.length[words[word]]
-            bit = runs(np.zeros_like(length), length)
-            inputs = [self.code.guess.take(runs(self.code.first[words[word]], length)).astype(np.float32)]
-            depth, gates = np.minimum((bit + 3) // 4, 2), []
-            for shared in right:
-                shared = np.repeat(shared[word], length)
-                inputs.append(np.sign(shared - bit - 0.5).astype(np.float32) * (bit <= shared))
-                gates.append(np.where(bit <= shared, depth + 1, 0))
-            gate = np.where(gates[0] > 0, gates[0] + 3 * np.repeat(level[word] - 1, length), 0) * 4 + gates[1]
+            length, inputs, gate = self.guesses(words[word], [shared[word] for shared in right], level[word])
             cell = np.repeat(np.repeat(np.arange(active.size), n), length) * N_GATES + gate
             of_cell = weights[active].reshape(-1, N_INPUTS).astype(np.float32)
             against = np.exp(-np.clip(sum(w.take(cell) * x for w, x in zip(of_cell.T.copy(), inputs)), -15, 15))
@@ -182,11 +201,9 @@ class MixingModel:
             spread = error * (1 - error)
             slope = np.stack([np.bincount(cell, error * x, n_cells) for x in inputs], axis=1).reshape(-1, N_GATES, N_INPUTS)
             curve = np.stack([np.bincount(cell, spread * x * x, n_cells) for x in inputs], axis=1).reshape(slope.shape)
-            totals += slope.sum(axis=0), curve.sum(axis=0)
-            if not own:
-                weights[active] += slope / (N_INPUTS * curve + 20)
+            weights[active] += slope / (N_INPUTS * curve + 20)
             at += step
-        return -cost / np.log(10), *totals
+        return -cost / np.log(10), weights
 
 
 @dataclass
@@ -284,28 +301,38 @@ def word_memory(texts: DataFrame, shared: Broadcast, slot_bits: int) -> np.ndarr
     return memory
 
 
+def fitted_weights(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weights`` fitted to the bits that :meth:`MixingModel.count_bits` counted."""
+    cell = np.flatnonzero(counts)
+    n, gate, state = counts[cell], cell // (4 * GUESS_LEVELS), cell // GUESS_LEVELS
+    guess = (cell % GUESS_LEVELS - GUESS_LEVELS // 2) / GUESS_STEPS
+    says = lambda told, right: np.where(told > 0, 2 * right - 1, 0)
+    inputs = np.stack([guess, says(gate // 4, state >> 1 & 1), says(gate % 4, state & 1)], axis=1)
+    sums = lambda values: np.stack([np.bincount(gate, v, N_GATES) for v in values.T], axis=1)
+    for _ in range(FIT_STEPS):
+        error = 1 / (1 + np.exp(np.clip((weights[gate] * inputs).sum(axis=1), -15, 15)))
+        slope, curve = sums((n * error)[:, None] * inputs), sums((n * error * (1 - error))[:, None] * inputs**2)
+        weights = weights + slope / (1.5 * curve + 2)
+    return weights
+
+
 def first_weights(texts: DataFrame, shared: SharedModel) -> np.ndarray:
-    """Weights that suit whole training texts: fitted in each task and averaged by what they rest on."""
+    """Weights that suit the training texts: tasks count all their bits by situation, of which there
+    are few, and the weights are fitted to the counts."""
 
-    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.load()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, counts = shared.load(), np.zeros(N_GATES * 4 * GUESS_LEVELS)
         for batch in batches:
-            for part in slices(batch, batch["text"], SLICE_BYTES):
+            for part in slices(batch, batch["text"], 4 * SLICE_BYTES):
                 kinds, word, size = index_words(part["text"])
-                model.weights, words = shared.weights, model.encode(kinds)[word]
-                for _ in range(TUNING_PASSES):
-                    _, slope, curve = model.score(words, size, own=True)
-                    model.weights = model.weights + slope / (1.5 * curve + 2)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(curve.size)), pa.array((model.weights * curve).ravel()), pa.array(curve.ravel())],
-                    ["place", "weighted", "curve"],
-                )
-
-    fitted = texts.mapInArrow(tune, "place long, weighted double, curve double").groupBy("place").agg(F.sum("weighted"), F.sum("curve"))
-    weights = shared.weights.copy()
-    for place, weighted, curve in fitted.collect():  # one row a weight
-        weights.flat[place] = (weighted + 2 * weights.flat[place]) / (curve + 2)
-    return weights
+                counts += model.count_bits(model.encode(kinds)[word], size)
+        cell = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[cell].astype(np.int64))], ["cell", "n"])
+
+    counts = np.zeros(N_GATES * 4 * GUESS_LEVELS)
+    for cell, n in texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = n
+    return fitted_weights(counts, shared.weights)
 
 
 def fit(texts: DataFrame, words: DataFrame, n_train: int) -> SharedModel:
@@ -322,8 +349,7 @@ def fit(texts: DataFrame, words: DataFrame, n_train: int) -> SharedModel:
     coded = context.broadcast(MixingModel(ids, numbers, code, LetterModel(order), np.zeros(0, np.uint32), weights))
     slot_bits = min(max(int(n_train).bit_length() - 1, MIN_SLOT_BITS), MAX_SLOT_BITS)
     shared = SharedModel(coded, context.broadcast(word_memory(texts, coded, slot_bits)), weights)
-    tuning = texts.where(F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0)
-    return replace(shared, weights=first_weights(tuning, shared))
+    return replace(shared, weights=first_weights(texts, shared))
 
 
 def score_texts(docs: DataFrame, text_col: str, training: Column, carry: list[str]) -> DataFrame:
