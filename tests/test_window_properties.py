@@ -4,9 +4,11 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import raw_rows
-from txrisk.plans.features import feature_rows
+from txrisk.operators import quality
+from txrisk.plans.features import feature_rows, features_of
 
 DAY = 86400
 HOUR = 3600
@@ -69,3 +71,10 @@ def test_amounts_are_averaged_as_they_are(spark):
     rows = [(1, 100, 5, 17, 0.125, 0), (2, 200, 6, 17, float("inf"), 0), (3, 40 * DAY, 6, 17, 7.5, 0)]
     got = {r.transaction_id: r.customer_id_avg_amount_30day_window for r in feature_rows(raw_rows(spark, rows)).collect()}
     assert got == {1: 0.125, 2: float("inf"), 3: 7.5}
+
+
+def test_feature_rows_lie_by_day(spark):
+    rows = [(i, (i * 7919) % (40 * DAY), i % 7, 17 + i % 2, (i % 50) * 1.25, 0) for i in range(400)]
+    clean = quality.clean_transactions(raw_rows(spark, rows))[0]
+    placed = features_of(clean, slices=1, tasks=9).groupBy("year", "month", "day").agg(F.countDistinct(F.spark_partition_id()).alias("n"))
+    assert [r.n for r in placed.collect()] == [1] * 40
