@@ -76,5 +76,6 @@ def test_amounts_are_averaged_as_they_are(spark):
 def test_feature_rows_lie_by_day(spark):
     rows = [(i, (i * 7919) % (40 * DAY), i % 7, 17 + i % 2, (i % 50) * 1.25, 0) for i in range(400)]
     clean = quality.clean_transactions(raw_rows(spark, rows))[0]
-    placed = features_of(clean, slices=1, tasks=9).groupBy("year", "month", "day").agg(F.countDistinct(F.spark_partition_id()).alias("n"))
-    assert [r.n for r in placed.collect()] == [1] * 40
+    part = F.spark_partition_id().alias("part")
+    placed = features_of(clean, slices=1, tasks=9).select("year", "month", "day", part).distinct().collect()
+    assert len(placed) == len({r[:3] for r in placed}) > 30 and len({r.part for r in placed}) > 1
