@@ -67,6 +67,17 @@ def test_stratified_split_keeps_class_shares(spark, data_dir):
     assert split.exceptAll(again).count() == 0
 
 
+def test_stratified_split_sends_cuts_to_the_rows(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 10 == 0).cast("int").alias("tx_fraud"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = selection.stratified_split(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_standardized_features_have_zero_mean(spark, data_dir):
     features = stored_features(spark, f"{data_dir}/sf0.001")
     scaled = models.standardize(features)
