@@ -1,5 +1,6 @@
 """Rolling features against a brute-force loop, and independence from row order."""
 
+import datetime as dt
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import raw_rows
 from txrisk.operators import quality
 from txrisk.plans.features import feature_rows, features_of
+from txrisk.session import small_parts
 
 DAY = 86400
 HOUR = 3600
@@ -79,3 +81,29 @@ def test_feature_rows_lie_by_day(spark):
     part = F.spark_partition_id().alias("part")
     placed = features_of(clean, slices=1, tasks=9).select("year", "month", "day", part).distinct().collect()
     assert len(placed) == len({r[:3] for r in placed}) > 30 and len({r.part for r in placed}) > 1
+
+
+def test_tasks_get_equal_numbers_of_days(spark):
+    rows = [(i, i * DAY // 10, i % 7, 17 + i % 2, 1.25, 0) for i in range(360)]
+    clean = quality.clean_transactions(raw_rows(spark, rows))[0]
+    part = F.spark_partition_id().alias("part")
+    placed = features_of(clean, slices=1, tasks=9).groupBy(part).count().collect()
+    assert [r["count"] for r in placed] == [40] * 9
+
+
+def test_asked_days_have_the_features_of_the_whole_table(spark):
+    rows = [(i, (i * 7919) % (50 * DAY), i % 4, 17 + i % 2, (i % 50) * 1.25, int(i % 5 == 0)) for i in range(400)]
+    clean = quality.clean_transactions(raw_rows(spark, rows))[0]
+    days = [dt.date(2019, 9, 20), dt.date(2019, 10, 5)]
+    found = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    asked = features_of(clean, asked=lambda day: day.isin(days))
+    want = found(features_of(clean).where(F.to_date("ts").isin(days)))
+    assert found(asked) == want and len(want) > 10
+
+
+def test_shuffle_settings_hold_for_one_job_only(spark):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(n) for n in names]
+    with small_parts(spark, 500):
+        assert spark.conf.get(names[0]) == "500"
+    assert [spark.conf.get(n) for n in names] == before

@@ -85,15 +85,18 @@ class VersionedTable:
         stored = self.spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
         return self._switch([StoredDay(day, path.rstrip("/"), None, n) for day, n in _rows_by_day(stored)])
 
-    def publish(self, rows: DataFrame, replaces: Callable[[dt.date], bool] = lambda day: True, covers: int = 0) -> int:
+    def publish(
+        self, rows: DataFrame, replaces: Callable[[dt.date], bool] = lambda day: True, covers: int = 0, by_day: bool = False
+    ) -> int:
         """Make ``rows`` the content of all days that ``replaces`` accepts; other days stay.
 
-        ``covers`` is kept with the version, for the caller to know what it has taken in.
+        ``covers`` is kept with the version, for the caller to know what it has taken in. ``by_day``
+        says that ``rows`` lie by day already, so that they are not dealt out again.
         """
         base, version = f"{self.root}/days", f"v{uuid.uuid4().hex[:12]}"
         kept = [d for d in self.days() if not replaces(d.day)]
         feature_store.write_partitioned(
-            rows.withColumn("version", F.lit(version)), base, mode="append", partitions=[*PARTITION_COLUMNS, "version"]
+            rows.withColumn("version", F.lit(version)), base, mode="append", partitions=[*PARTITION_COLUMNS, "version"], by_day=by_day
         )
         written = self.spark.read.schema(VERSIONED_SCHEMA).parquet(base).where(F.col("version") == version)
         new = [StoredDay(day, base, version, n) for day, n in _rows_by_day(written)]
