@@ -11,9 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import evaluation, models
+from txrisk.operators import evaluation, models, quality
 from txrisk.plans import model_jobs
-from txrisk.plans.features import feature_rows, publish_arrived, run_feature_job
+from txrisk.plans.features import publish_arrived, run_feature_job, write_features
 from txrisk.schemas import RAW_COLUMNS
 from txrisk.session import new_location, use_utc
 from txrisk.sources import feature_store, ingest
@@ -57,7 +57,8 @@ def update_features(store: ingest.RawStore, table: VersionedTable) -> None:
     loaded = store.manifest_rows()
     last = loaded.agg(F.max("run")).first()[0] or 0
     if not days:
-        table.publish(feature_rows(raw), covers=last)
+        clean = quality.clean_transactions(raw)[0]
+        write_features(clean, lambda rows: table.publish(rows, covers=last, by_day=True))
         return
     new = loaded.where(F.col("run") > days[0].covers).select(F.col("name").alias("file_name")).distinct()
     publish_arrived(table, raw, raw.join(new, "file_name", "left_semi"), covers=last)
