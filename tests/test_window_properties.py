@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import raw_rows
-from txrisk.operators import quality
+from txrisk.operators import quality, windows
 from txrisk.plans.features import feature_rows, features_of
 from txrisk.session import small_parts
 
@@ -107,3 +107,10 @@ def test_shuffle_settings_hold_for_one_job_only(spark):
     with small_parts(spark, 500):
         assert spark.conf.get(names[0]) == "500"
     assert [spark.conf.get(n) for n in names] == before
+
+
+def test_spending_moves_the_history_of_a_customer_once(spark):
+    rows = [(i, i * DAY, i % 2, 17, 1.25, 0) for i in range(9)]
+    clean = quality.clean_transactions(raw_rows(spark, rows))[0]
+    plan = windows.with_spending(clean, clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2
