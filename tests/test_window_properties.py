@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import raw_rows
 from txrisk.operators import quality, windows
+from txrisk.plans import features
 from txrisk.plans.features import feature_rows, features_of
-from txrisk.session import small_parts
+from txrisk.session import small_parts, written
 
 DAY = 86400
 HOUR = 3600
@@ -109,6 +110,23 @@ def test_shuffle_settings_hold_for_one_job_only(spark):
     assert [spark.conf.get(n) for n in names] == before
 
 
+def test_nothing_is_moved_to_days_after_the_last_payment(spark, monkeypatch):
+    rows = [(i, i * DAY, 1, 17, 1.25, 0) for i in range(5)]
+    clean = quality.clean_transactions(raw_rows(spark, rows))[0]
+    last = clean.agg(F.max(F.to_date("ts"))).first()[0]
+    month = clean.select(F.explode(F.sequence(F.to_date("ts"), F.date_add(F.to_date("ts"), 30))).alias("day"))
+    monkeypatch.setattr(features, "features_of", lambda clean, carry, asked, **dealt: month.where(asked(F.col("day"))))
+    assert features.write_features(clean, lambda df: df.agg(F.max("day"), F.count_distinct("day")).first()) == (last, 5)
+    before = last - dt.timedelta(days=2)
+    asked = features.write_features(clean, lambda df: df.agg(F.max("day")).first()[0], asked=lambda day: day <= before)
+    assert asked == before
+
+
+def test_stored_rows_lie_in_small_files(spark):
+    stored = written(spark.range(0, 100, 1, 1), "small-files", rows_a_file=30)
+    assert len(stored.inputFiles()) == 4 and stored.count() == 100
+
+
 def test_spending_moves_the_history_of_a_customer_once(spark):
     rows = [(i, i * DAY, i % 2, 17, 1.25, 0) for i in range(9)]
     clean = quality.clean_transactions(raw_rows(spark, rows))[0]
