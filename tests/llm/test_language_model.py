@@ -96,3 +96,12 @@ def test_first_weights_rest_on_every_training_text(spark):
     coded = model.encode(kinds)[word]
     assert model.count_bits(coded, size).sum() == model.code.length[coded].sum()
     assert (np.abs(model.weights - [1, 1, 0.5]) > 0.01).any()
+
+
+def test_contexts_are_hashed_alike_however_texts_are_cut(spark):
+    texts = pa.array([t.encode() for t in made_up_texts()[0]], pa.binary())
+    docs = spark.createDataFrame([(t,) for t in texts.to_pylist()], "text binary")
+    words = lm.count_words(docs).cache()
+    model = lm.fit(docs, words, words.agg(F.sum("n")).first()[0]).load()
+    whole = model.followed(texts)
+    assert whole.size > 1000 and whole.tolist() == np.concatenate([model.followed(texts[:7]), model.followed(texts[7:])]).tolist()

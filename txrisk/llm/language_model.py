@@ -49,7 +49,7 @@ MIN_SLOT_BITS, MAX_SLOT_BITS = 11, 22
 CHECK_BITS = 12
 #: A text's weights are refined after this many words, then whenever it has doubled, up to every LAST_STEP words.
 FIRST_STEP, LAST_STEP = 64, 4096
-#: Bytes of text scored together, and counted together.
+#: Bytes of text worked on together, and those whose contexts name one word each.
 SLICE_BYTES, COUNT_BYTES = 1 << 19, 1 << 23
 #: For the fit of the first weights, bits are counted by their guess from how often they occur, in steps of 1 / GUESS_STEPS.
 GUESS_STEPS, GUESS_LEVELS, FIT_STEPS = 8, 256, 50
@@ -167,6 +167,13 @@ class MixingModel:
             gates.append(np.where(bit <= shared, depth + 1, 0))
         return length, inputs, np.where(gates[0] > 0, gates[0] + 3 * np.repeat(level - 1, length), 0) * 4 + gates[1]
 
+    def followed(self, texts: pa.Array) -> np.ndarray:
+        """Each coded word of ``texts``, below the upper bits of the hash of its context."""
+        kinds, word, size = index_words(texts)
+        words = self.encode(kinds)[word]
+        context = context_hash(words, size, self.ids[END]) >> np.uint64(WORD_BITS)
+        return (context << np.uint64(WORD_BITS) | words.astype(np.uint64))[words != self.other]
+
     def count_bits(self, words: np.ndarray, size: np.ndarray) -> np.ndarray:
         """How many bits of training texts have each gate and guesses, as :func:`fitted_weights` takes them."""
         corpus, text, level = self.expected(words, size, own=True)
@@ -257,7 +264,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, batch["text"], COUNT_BYTES):
+            for part in slices(batch, batch["text"], 4 * SLICE_BYTES):
                 kinds, word, _ = index_words(part["text"])
                 counts = np.bincount(word, minlength=len(kinds))
                 yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.binary()), pa.array(counts)], ["word", "n"])
@@ -277,10 +284,9 @@ def word_memory(texts: DataFrame, shared: Broadcast, slot_bits: int) -> np.ndarr
         model = shared.value
         for batch in batches:
             for part in slices(batch, batch["text"], COUNT_BYTES):
-                kinds, word, size = index_words(part["text"])
-                words = model.encode(kinds)[word]
-                context = context_hash(words, size, model.ids[END]) >> np.uint64(WORD_BITS)
-                keys, n = np.unique((context << np.uint64(WORD_BITS) | words.astype(np.uint64))[words != model.other], return_counts=True)
+                # Texts are hashed a few at a time, so that only the keys of the whole slice are held at once.
+                followed = [model.followed(piece["text"]) for piece in slices(part, part["text"], SLICE_BYTES)]
+                keys, n = np.unique(np.concatenate(followed), return_counts=True)
                 if keys.size:
                     first = np.flatnonzero(np.diff(keys >> np.uint64(WORD_BITS), prepend=np.uint64(1 << 63)))
                     most = np.repeat(np.maximum.reduceat(n, first), np.diff(first, append=keys.size))
@@ -323,7 +329,7 @@ def first_weights(texts: DataFrame, shared: SharedModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = shared.load(), np.zeros(N_GATES * 4 * GUESS_LEVELS)
         for batch in batches:
-            for part in slices(batch, batch["text"], 4 * SLICE_BYTES):
+            for part in slices(batch, batch["text"], SLICE_BYTES):
                 kinds, word, size = index_words(part["text"])
                 counts += model.count_bits(model.encode(kinds)[word], size)
         cell = np.flatnonzero(counts)
