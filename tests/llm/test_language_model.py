@@ -105,3 +105,17 @@ def test_contexts_are_hashed_alike_however_texts_are_cut(spark):
     model = lm.fit(docs, words, words.agg(F.sum("n")).first()[0]).load()
     whole = model.followed(texts)
     assert whole.size > 1000 and whole.tolist() == np.concatenate([model.followed(texts[:7]), model.followed(texts[7:])]).tolist()
+
+
+def test_weights_are_refined_only_for_words_still_to_come(monkeypatch):
+    texts = [" ".join(VOCABULARY[:20]).encode(), " ".join(VOCABULARY * 3).encode()]
+    kinds, word, size = lm.index_words(pa.array(texts, pa.binary()))
+    counts = np.array([1, *np.bincount(word)], np.float64)
+    ids = {w: i for i, w in enumerate([b"", *kinds])}
+    memory, weights = np.zeros(1 << lm.MIN_SLOT_BITS, np.uint32), np.ones((lm.N_GATES, lm.N_INPUTS))
+    model = lm.MixingModel(ids, counts, lm.WordCode(counts), lm.LetterModel([b"", *kinds]), memory, weights)
+    refined, refinement = [], model.refinement
+    monkeypatch.setattr(lm.MixingModel, "refinement", staticmethod(lambda *a: refined.append(a[-1]) or refinement(*a)))
+    scores, last = model.score(word + 1, size)
+    assert refined == [1] and (last[0] == 1).all() and (last[1] != 1).any()
+    assert all(abs(s - plain_score(model, w.tolist())) < 1e-2 for s, w in zip(scores, np.split(word + 1, [size[0]])))

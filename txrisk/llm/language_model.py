@@ -31,6 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,8 @@ class WordCode:
         self.path = np.cumsum(width) - width
         self.first = np.cumsum(self.length) - self.length
         step = np.arange(self.length.sum()) - np.repeat(self.first, self.length)
+        #: The place of every bit in the code of its word.
+        self.bit = step.astype(np.int8)
         path = np.repeat(self.path, self.length)
         node = np.unique(1 << step | path >> (self.depth - step), return_inverse=True)[1]
         bit = path >> (self.depth - 1 - step) & 1
@@ -131,7 +134,7 @@ class MixingModel:
         return self.ids[b""]
 
     def encode(self, kinds: list[bytes]) -> np.ndarray:
-        return np.array([self.ids.get(w, self.other) for w in kinds], np.int64)
+        return np.fromiter(map(self.ids.get, kinds, repeat(self.other)), np.int64, len(kinds))
 
     def expected(self, words: np.ndarray, size: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What the corpus and the text itself remember after the words before: two expected words
@@ -158,14 +161,19 @@ class MixingModel:
         """The number of bits of each word, and for every bit what each predictor says of its value and
         the gate. ``right`` tells how many bits each remembered word gets right."""
         length = self.code.length[words]
-        bit = runs(np.zeros_like(length), length)
-        inputs = [self.code.guess.take(runs(self.code.first[words], length)).astype(np.float32)]
-        depth, gates = np.minimum((bit + 3) // 4, 2), []
+        at = runs(self.code.first[words], length)
+        # Codes are short, so bits are numbered in single bytes.
+        bit = self.code.bit.take(at)
+        inputs = [self.code.guess.take(at).astype(np.float32)]
+        depth, gates = np.minimum((bit + 3) >> 2, 2) + 1, []
         for shared in right:
-            shared = np.repeat(shared, length)
-            inputs.append(np.sign(shared - bit - 0.5).astype(np.float32) * (bit <= shared))
-            gates.append(np.where(bit <= shared, depth + 1, 0))
-        return length, inputs, np.where(gates[0] > 0, gates[0] + 3 * np.repeat(level - 1, length), 0) * 4 + gates[1]
+            shared = np.repeat(shared.astype(np.int8), length)
+            told = bit <= shared
+            # 1 if right, -1 at the first wrong bit, then 0.
+            inputs.append((2 * (bit < shared).view(np.int8) - told).astype(np.float32))
+            gates.append(depth * told)
+        sure = np.repeat((3 * (level - 1)).astype(np.int8), length)
+        return length, inputs, ((gates[0] + sure * (gates[0] > 0)) * 4 + gates[1]).astype(np.int64)
 
     def followed(self, texts: pa.Array) -> np.ndarray:
         """Each coded word of ``texts``, below the upper bits of the hash of its context."""
@@ -187,28 +195,44 @@ class MixingModel:
         cell = ((gate * 2 + (inputs[1] > 0)) * 2 + (inputs[2] > 0)) * GUESS_LEVELS + guess
         return np.bincount(cell, np.repeat(times, length), N_GATES * 4 * GUESS_LEVELS)
 
+    @staticmethod
+    def refinement(cell: np.ndarray, error: np.ndarray, inputs: list[np.ndarray], n_texts: int) -> np.ndarray:
+        """What to add to the weights of each text and gate, given the errors at its bits."""
+        total = lambda values: np.bincount(cell, values, n_texts * N_GATES).reshape(n_texts, N_GATES)
+        spread = error * (1 - error)
+        slope = np.stack([total(error * x) for x in inputs], axis=2)
+        # A remembered word says 1 or -1 wherever the gate tells of it, and else 0.
+        told, gates = total(spread), np.arange(N_GATES)
+        curve = np.stack([total(spread * inputs[0] * inputs[0]), told * (gates // 4 > 0), told * (gates % 4 > 0)], axis=2)
+        return slope / (N_INPUTS * curve + 20)
+
     def score(self, words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text's coded words, and the weights that its reading ends with."""
+        """Log10 probability of each text's coded words, and the weights that its last ones were scored with."""
         corpus, text, level = self.expected(words, size, own=False)
         right = self.code.shared_bits(words, corpus), self.code.shared_bits(words, text)
         begin, cost = np.cumsum(size) - size, np.zeros(size.size)
-        weights = np.repeat(self.weights[None], size.size, axis=0)
+        weights = np.repeat(self.weights[None].astype(np.float64), size.size, axis=0)
         at = 0
         while (active := np.flatnonzero(size > at)).size:
             step = min(max(at, FIRST_STEP), LAST_STEP)
-            n = np.minimum(size[active] - at, step)
-            word = runs(begin[active] + at, n)
-            length, inputs, gate = self.guesses(words[word], [shared[word] for shared in right], level[word])
-            cell = np.repeat(np.repeat(np.arange(active.size), n), length) * N_GATES + gate
-            of_cell = weights[active].reshape(-1, N_INPUTS).astype(np.float32)
-            against = np.exp(-np.clip(sum(w.take(cell) * x for w, x in zip(of_cell.T.copy(), inputs)), -15, 15))
-            error = against / (1 + against)
-            n_cells = active.size * N_GATES
-            cost[active] += np.bincount(cell, np.log1p(against), n_cells).reshape(-1, N_GATES).sum(axis=1)
-            spread = error * (1 - error)
-            slope = np.stack([np.bincount(cell, error * x, n_cells) for x in inputs], axis=1).reshape(-1, N_GATES, N_INPUTS)
-            curve = np.stack([np.bincount(cell, spread * x * x, n_cells) for x in inputs], axis=1).reshape(slope.shape)
-            weights[active] += slope / (N_INPUTS * curve + 20)
+            goes_on = size[active] > at + step
+            # Texts that end in this step learn nothing more from it.
+            for texts, learn in ((active[goes_on], True), (active[~goes_on], False)):
+                if not texts.size:
+                    continue
+                n = np.minimum(size[texts] - at, step)
+                word = runs(begin[texts] + at, n)
+                length, inputs, gate = self.guesses(words[word], [shared[word] for shared in right], level[word])
+                cell = np.repeat(np.repeat(np.arange(texts.size) * N_GATES, n), length) + gate
+                of_cell = weights[texts].reshape(-1, N_INPUTS).astype(np.float32).T.copy()
+                margin = inputs[0] * of_cell[0].take(cell)
+                for x, weight in zip(inputs[1:], of_cell[1:]):
+                    margin += x * weight.take(cell)
+                against = np.exp(-np.clip(margin, -15, 15))
+                bits = np.add.reduceat(length, np.cumsum(n) - n)
+                cost[texts] += np.add.reduceat(np.log1p(against), np.cumsum(bits) - bits, dtype=np.float64)
+                if learn:
+                    weights[texts] += self.refinement(cell, against / (1 + against), inputs, texts.size)
             at += step
         return -cost / np.log(10), weights
 
@@ -255,7 +279,7 @@ def index_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     filled = pc.not_equal(pc.binary_length(parts.flatten()), 0)
     found = parts.flatten().filter(filled).dictionary_encode()
     size = np.bincount(pc.list_parent_indices(parts).filter(filled), minlength=len(texts))
-    kinds = [*found.dictionary.cast(pa.binary()).to_pylist(), END]
+    kinds = [*found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), END]
     return kinds, np.insert(found.indices.to_numpy().astype(np.int64), np.cumsum(size), len(kinds) - 1), size + 1
 
 
